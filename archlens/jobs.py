@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from archlens.operators import extract
+from archlens.operators import correlate, extract
 from archlens.plans import facts as fact_plans
-from archlens.session import configure
+from archlens.plans import importing
+from archlens.session import configure, scratch_path
+from archlens.sinks import search, tables
 from archlens.sources.log_tree import read_table, scan_log_tree, scan_log_tree_since
 
 DEFAULT_CUTOFF_S = 1709251200  # 2024-03-01T00:00:00Z
@@ -136,3 +138,32 @@ def reused_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transfer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloads with their transfer time and reported rate."""
     return fact_plans.transfer_stats(_lines(spark, tables_dir)).drop("ip", "host")
+
+
+# Import and export ------------------------------------------------------------------
+
+
+def import_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import all log lines into fresh fact tables below the checkpoint folder; returns the stored rows."""
+    target = scratch_path(spark, "import")
+    importing.import_logs(spark, _lines(spark, tables_dir), target)
+    return tables.stored_facts(spark, target)
+
+
+def import_logs_since(spark: SparkSession, tables_dir: str, since_s: int = DEFAULT_CUTOFF_S) -> DataFrame:
+    """A full import, then an incremental one of the files modified after the cutoff; returns the stored rows."""
+    target = scratch_path(spark, "import-since")
+    lines = _lines(spark, tables_dir)
+    listing = read_table(spark, tables_dir, "log_files")
+    importing.import_logs(spark, lines, target)
+    importing.import_logs(spark, lines, target, listing=listing, since_s=since_s)
+    return tables.stored_facts(spark, target)
+
+
+def export_search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search documents of both fact kinds, also written as bulk files below the checkpoint folder."""
+    frags = _frags(spark, tables_dir)
+    summary = correlate.key_summary(frags)
+    docs = search.search_docs(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
+    search.export_search_docs(docs, scratch_path(spark, "search-export"))
+    return docs

@@ -186,13 +186,9 @@ def reply_ips(frags: DataFrame) -> DataFrame:
     return out.dropDuplicates(["source_file", "line_no"])
 
 
-def parse_rejects(frags: DataFrame) -> DataFrame:
-    """Lines that carry a kind's marker but fail its pattern, one row per (line, kind).
-
-    Located and redirect lines are never rejected; an invalid observation stamp does
-    not reject.  Repeated rows of one line are reduced before the rejects are expanded.
-    """
-    failed = [
+def _failed_kinds() -> list[tuple[str, Column]]:
+    """Each rejectable kind with the condition under which a line of that kind fails to parse."""
+    return [
         ("retrieve", _flag("retrieve") & ~F.col("r_ok")),
         ("archive", _flag("archive") & F.col("a_ts").isNull()),
         ("data_reply", _flag("data_reply") & F.col("size").isNull()),
@@ -200,9 +196,22 @@ def parse_rejects(frags: DataFrame) -> DataFrame:
         ("archive_ok", _flag("archive_ok") & ~F.col("af_ok")),
         ("http_reply", _flag("http_reply") & F.col("reply_ip").isNull()),
     ]
-    any_failed = reduce(or_, [cond for _, cond in failed])
+
+
+def any_failed(frags: DataFrame) -> Column:
+    """True for fragments that fail the pattern of at least one kind they carry."""
+    return reduce(or_, [cond for _, cond in _failed_kinds()])
+
+
+def parse_rejects(frags: DataFrame) -> DataFrame:
+    """Lines that carry a kind's marker but fail its pattern, one row per (line, kind).
+
+    Located and redirect lines are never rejected; an invalid observation stamp does
+    not reject.  Repeated rows of one line are reduced before the rejects are expanded.
+    """
+    failed = _failed_kinds()
     kinds = F.filter(F.array(*[F.when(cond, F.lit(kind)) for kind, cond in failed]), lambda k: k.isNotNull())
-    narrowed = frags.where(any_failed).select("source_file", "line_no", "line", kinds.alias("_kinds"))
+    narrowed = frags.where(any_failed(frags)).select("source_file", "line_no", "line", kinds.alias("_kinds"))
     return narrowed.dropDuplicates(["source_file", "line_no"]).select(
         "source_file", "line_no", F.explode("_kinds").alias("kind"), "line"
     )
