@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from archlens.operators import correlate, extract
 from archlens.plans import facts as fact_plans
-from archlens.plans import importing
+from archlens.plans import importing, reports
 from archlens.session import configure, scratch_path
 from archlens.sinks import search, tables
 from archlens.sources.log_tree import read_table, scan_log_tree, scan_log_tree_since
@@ -167,3 +167,106 @@ def export_search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = search.search_docs(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
     search.export_search_docs(docs, scratch_path(spark, "search-export"))
     return docs
+
+
+# Usage reports ----------------------------------------------------------------------
+
+
+def _accesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_plans.accesses(_lines(spark, tables_dir))
+
+
+def _ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_plans.ingests(_lines(spark, tables_dir))
+
+
+def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows an import into empty tables stores, computed without writing them."""
+    return fact_plans.stored_facts(_lines(spark, tables_dir))
+
+
+def host_daily_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads and bytes per day and serving host."""
+    return reports.host_daily_served(_accesses(spark, tables_dir))
+
+
+def client_daily_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads, bytes and distinct files per day and client."""
+    return reports.client_daily_downloads(_accesses(spark, tables_dir))
+
+
+def top_clients_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten clients with the most bytes downloaded."""
+    return reports.top_clients_by_bytes(_accesses(spark, tables_dir))
+
+
+def top_files_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most downloaded files of each month."""
+    return reports.top_files_per_month(_accesses(spark, tables_dir))
+
+
+def ingest_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily upload volume."""
+    return reports.ingest_daily_volume(_ingests(spark, tables_dir))
+
+
+def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly downloads and uploads over the stored facts."""
+    return reports.hourly_traffic(_stored(spark, tables_dir))
+
+
+def observation_access_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per downloaded observation: downloads, clients, bytes, first and last download."""
+    return reports.observation_access_stats(_accesses(spark, tables_dir))
+
+
+def never_downloaded_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived files nobody downloaded."""
+    lines = _lines(spark, tables_dir)
+    return reports.never_downloaded_ingests(fact_plans.ingests(lines), fact_plans.accesses(lines))
+
+
+def time_to_first_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from upload to first download per archived file."""
+    lines = _lines(spark, tables_dir)
+    return reports.time_to_first_access(fact_plans.ingests(lines), fact_plans.accesses(lines))
+
+
+def daily_access_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily download dashboard row."""
+    return reports.daily_access_profile(_accesses(spark, tables_dir))
+
+
+def usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly usage per direction over the stored facts."""
+    return reports.usage_summary(_stored(spark, tables_dir))
+
+
+def search_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts of the first week of February from clients in 172.16.0.0/12."""
+    return reports.search_facts(_stored(spark, tables_dir))
+
+
+def client_network_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download volume per client /24 network."""
+    return reports.client_network_usage(_accesses(spark, tables_dir))
+
+
+def rolling_7day_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and trailing seven-day download volume."""
+    return reports.rolling_7day_volume(_accesses(spark, tables_dir))
+
+
+def cumulative_archive_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and running totals of archived files and bytes."""
+    return reports.cumulative_archive_growth(_ingests(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client download sessions cut at thirty-minute gaps."""
+    return reports.client_sessions(_accesses(spark, tables_dir))
+
+
+def anomalous_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client days far above the client's usual download count."""
+    return reports.anomalous_client_days(_accesses(spark, tables_dir))
