@@ -8,12 +8,15 @@ lives in the operator and plan modules; these functions only wire tables to them
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from archlens.operators import correlate, extract
+from archlens.functions.time import utc_day
+from archlens.operators import assemble, correlate, extract
+from archlens.plans import catalogue, importing, log_health, reports, sketches, transfers
 from archlens.plans import facts as fact_plans
-from archlens.plans import importing, reports
 from archlens.session import configure, scratch_path
 from archlens.sinks import search, tables
+from archlens.sources import structured_log
 from archlens.sources.log_tree import read_table, scan_log_tree, scan_log_tree_since
 
 DEFAULT_CUTOFF_S = 1709251200  # 2024-03-01T00:00:00Z
@@ -270,3 +273,164 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomalous_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client days far above the client's usual download count."""
     return reports.anomalous_client_days(_accesses(spark, tables_dir))
+
+
+# Catalogue reports ------------------------------------------------------------------
+
+
+def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "observations")
+
+
+def project_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads and uploads per owning project."""
+    return catalogue.project_usage(_stored(spark, tables_dir), _observations(spark, tables_dir))
+
+
+def project_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly downloads per owning project."""
+    return catalogue.project_monthly_usage(_accesses(spark, tables_dir), _observations(spark, tables_dir))
+
+
+def science_area_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download and upload volume per science area."""
+    projects = read_table(spark, tables_dir, "projects")
+    return catalogue.science_area_usage(_stored(spark, tables_dir), _observations(spark, tables_dir), projects)
+
+
+def orphan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation ids in the facts that the catalogue lacks."""
+    return catalogue.orphan_observations(_stored(spark, tables_dir), _observations(spark, tables_dir))
+
+
+def site_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes served per site and day."""
+    return catalogue.site_daily_traffic(_accesses(spark, tables_dir), read_table(spark, tables_dir, "archive_hosts"))
+
+
+def inactive_host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads served by decommissioned or unregistered hosts."""
+    return catalogue.inactive_host_traffic(_accesses(spark, tables_dir), read_table(spark, tables_dir, "archive_hosts"))
+
+
+def access_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads per band of observation age."""
+    return catalogue.access_age_profile(_accesses(spark, tables_dir), _observations(spark, tables_dir))
+
+
+def obs_mode_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads and uploads per capture mode."""
+    return catalogue.obs_mode_usage(_stored(spark, tables_dir), _observations(spark, tables_dir))
+
+
+def catalogue_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation ids whose catalogue rows disagree."""
+    return catalogue.catalogue_conflicts(_observations(spark, tables_dir))
+
+
+# Log health -------------------------------------------------------------------------
+
+
+def log_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: lines, untimed lines, time span, warnings and errors."""
+    return log_health.log_file_summary(_lines(spark, tables_dir))
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: re-delivered rows and lines the writer repeated."""
+    return log_health.duplicate_lines(_lines(spark, tables_dir))
+
+
+def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines stamped earlier than a line before them."""
+    return log_health.out_of_order_lines(_lines(spark, tables_dir))
+
+
+def error_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings and errors per node and hour."""
+    return log_health.error_counts_hourly(_lines(spark, tables_dir))
+
+
+def error_rate_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily error lines per request line for each node."""
+    return log_health.error_rate_by_node(_lines(spark, tables_dir))
+
+
+# Transfers and trends ---------------------------------------------------------------
+
+
+def _transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_plans.transfer_stats(_lines(spark, tables_dir))
+
+
+def slow_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large downloads slower than 1 MB/s."""
+    return transfers.slow_transfers(_transfers(spark, tables_dir))
+
+
+def transfer_rate_by_host_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download throughput per host and day."""
+    return transfers.transfer_rate_by_host_day(_transfers(spark, tables_dir))
+
+
+def transfer_percentiles_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact transfer-time percentiles per host and day."""
+    return transfers.transfer_percentiles_by_host(_transfers(spark, tables_dir))
+
+
+def transfer_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, transfer time as a straight line of file size."""
+    return transfers.transfer_time_model(_transfers(spark, tables_dir))
+
+
+def daily_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the linear trend of daily bytes served over the whole period."""
+    access = _accesses(spark, tables_dir)
+    days = access.select(utc_day(F.col("ts")).alias("day"))
+    first, last = days.select(F.min("day")).scalar(), days.select(F.max("day")).scalar()
+    return transfers.daily_volume_trend(reports.host_daily_served(access), first, last)
+
+
+# Sketches ---------------------------------------------------------------------------
+
+
+def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clients per day."""
+    return sketches.approx_distinct_clients_daily(_accesses(spark, tables_dir))
+
+
+def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate download size percentiles per host."""
+    return sketches.approx_size_quantiles(_accesses(spark, tables_dir))
+
+
+def heavy_hitter_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients making at least one percent of all downloads."""
+    return sketches.heavy_hitter_clients(_accesses(spark, tables_dir))
+
+
+def approx_top_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most downloaded files."""
+    return sketches.approx_top_files(_accesses(spark, tables_dir))
+
+
+# Requests and structured logs -------------------------------------------------------
+
+
+def assemble_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide record per request line."""
+    return assemble.assemble_requests(_frags(spark, tables_dir))
+
+
+def structured_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON records that fail the declared schema, with the reason."""
+    configure(spark)
+    return structured_log.structured_log_rejects(read_table(spark, tables_dir, "structured_log"))
+
+
+def import_structured_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the JSON request records into fresh fact tables below the checkpoint folder; returns the stored rows."""
+    configure(spark)
+    target = scratch_path(spark, "import-structured")
+    importing.import_records(spark, read_table(spark, tables_dir, "structured_log"), target)
+    return tables.stored_facts(spark, target)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from archlens.operators import correlate, extract
 from archlens.session import configure, scratch_path
 from archlens.sinks import tables
+from archlens.sources import structured_log
 from archlens.sources.log_tree import scan_log_tree, scan_log_tree_since
 
 
@@ -62,4 +63,28 @@ def import_logs(
         scanned = scan_log_tree_since(lines, listing, since_s, distinct=False)
     staged, path = stage_fragments(spark, scanned)
     import_fragments(spark, staged, target)
-    tables._remove_own(spark, path)
+    tables.remove_own_folder(spark, path)
+
+
+def import_records(spark: SparkSession, records: DataFrame, target: str) -> None:
+    """Import JSON request records into the fact tables under ``target``.
+
+    Valid records become request fragments and go through the same correlation and
+    upsert as the text lines; invalid ones are appended, with their reason, to the
+    ``record_rejects`` table of the target.
+    """
+    configure(spark)
+    tables.create_tables(spark, target)
+    frags = structured_log.record_fragments(records)
+    path = scratch_path(spark, "record-fragments")
+    frags.write.parquet(path)
+    staged = spark.read.parquet(path)
+    summary = correlate.key_summary(staged)
+    facts_ = correlate.facts_from(correlate.accesses_from(staged, summary), correlate.ingests_from(staged, summary))
+    tables.upsert(spark, facts_.where(F.col("doc_type") == "access"), target, "access")
+    tables.upsert(spark, facts_.where(F.col("doc_type") == "ingest"), target, "ingest")
+    rejects = structured_log.structured_log_rejects(records).select(
+        "source_file", "line_no", "reason", "record", F.current_date().alias("run_day")
+    )
+    rejects.write.mode("append").partitionBy("run_day").parquet(tables.table_path(target, "record_rejects"))
+    tables.remove_own_folder(spark, path)
