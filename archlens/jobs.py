@@ -18,6 +18,8 @@ from archlens.session import configure, scratch_path
 from archlens.sinks import search, tables
 from archlens.sources import structured_log
 from archlens.sources.log_tree import read_table, scan_log_tree, scan_log_tree_since
+from archlens.streaming import alerts
+from archlens.streaming import importer as stream_importer
 
 DEFAULT_CUTOFF_S = 1709251200  # 2024-03-01T00:00:00Z
 
@@ -434,3 +436,52 @@ def import_structured_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "import-structured")
     importing.import_records(spark, read_table(spark, tables_dir, "structured_log"), target)
     return tables.stored_facts(spark, target)
+
+
+# Streaming --------------------------------------------------------------------------
+
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_importer.read_line_stream(spark, tables_dir, glob="log_lines.parquet")
+
+
+def stream_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log lines into fresh fact tables, stop, and resume from the checkpoint; returns the stored rows."""
+    configure(spark)
+    run = scratch_path(spark, "stream-import")
+    for _ in range(2):
+        stream_importer.stream_import(spark, _line_stream(spark, tables_dir), f"{run}/target", f"{run}/checkpoint")
+    return tables.stored_facts(spark, f"{run}/target")
+
+
+def stream_host_hourly_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly download volume per host, kept current by the streaming import."""
+    configure(spark)
+    run = scratch_path(spark, "stream-hourly")
+    target = f"{run}/target"
+    hook = stream_importer.hourly_bytes_hook(target)
+    for _ in range(2):
+        stream_importer.stream_import(spark, _line_stream(spark, tables_dir), target, f"{run}/checkpoint", [hook])
+    return spark.read.parquet(f"{target}/host_hourly").select("hour", "host", "downloads", "bytes")
+
+
+def stream_failed_request_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    """Fifteen-minute windows in which a node logged at least ``threshold`` unanswered download requests."""
+    configure(spark)
+    run = scratch_path(spark, "stream-failures")
+    target = f"{run}/target"
+    for _ in range(2):
+        stream_importer.stream_import(
+            spark, _line_stream(spark, tables_dir), target, f"{run}/checkpoint", failure_windows="15 minutes"
+        )
+    windows = spark.read.schema(stream_importer.FAILURE_SCHEMA).parquet(f"{target}/failed_windows")
+    return windows.where(F.col("failed") >= threshold).select("node", "window_start", "window_end", "failed")
+
+
+def stream_error_alerts(spark: SparkSession, tables_dir: str, threshold: int = 20) -> DataFrame:
+    """Five-minute windows in which a node logged at least ``threshold`` lines of one alert level."""
+    configure(spark)
+    run = scratch_path(spark, "stream-errors")
+    for _ in range(2):
+        alerts.error_alerts(spark, _line_stream(spark, tables_dir), f"{run}/alerts", f"{run}/checkpoint", threshold)
+    return alerts.current_alerts(spark, f"{run}/alerts")

@@ -105,31 +105,40 @@ def accesses_from(frags: DataFrame, summary: DataFrame | None = None) -> DataFra
     )
 
 
-def ingests_from(frags: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """Successful uploads, one row per archived file.
+def ingest_successes(frags: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Every success of an upload, before one is chosen per file.
 
     Each parsed archive-ok line of a key with an upload request is a success of its file,
-    dated by the key's earliest upload request.  Among the successes of a file the first
-    by ``ts, source_file, thread, size desc (NULL last)`` is kept; its ``ip`` is the
-    request's address or else the key's smallest reply address.
+    dated by the key's earliest upload request; its ``ip`` is the request's address or else
+    the key's smallest reply address.  Columns ``ts, ip, size, file, source_file, thread``.
     """
     summary = key_summary(frags) if summary is None else summary
     c = F.col
     requested = summary.where(c("first_upload").isNotNull()).select(*KEY, "first_upload", "upload_size", "reply_ip")
     files = frags.where(c("is_archive_ok") & c("af_ok")).select(*KEY, c("af_file").alias("file"))
-    successes = files.join(requested, KEY, "inner").select(
+    return files.join(requested, KEY, "inner").select(
         c("first_upload.ts").alias("ts"),
         F.coalesce(c("first_upload.ip"), c("reply_ip")).alias("ip"),
         c("upload_size").alias("size"),
         "file",
         *KEY,
     )
+
+
+def choose_ingests(successes: DataFrame) -> DataFrame:
+    """One success per file: the first by ``ts, source_file, thread, size desc (NULL last)``."""
+    c = F.col
     kept = keep_first(successes, ["file"], [("ts", "asc"), ("source_file", "asc"), ("thread", "asc"), ("size", "desc")])
     return kept.select(
         "ts", "ip", "size", "file", obs_id_of(c("file")).alias("obs_id"), obs_ts_of(c("file")).alias("obs_ts"), *KEY
     )
 
 
+def ingests_from(frags: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Successful uploads, one row per archived file (``ingest_successes``, then ``choose_ingests``)."""
+    return choose_ingests(ingest_successes(frags, summary))
+
+
 def facts_from(accesses: DataFrame, ingests: DataFrame) -> DataFrame:
     """Both fact kinds as one table with ``doc_type`` and the UTC ``day`` partition column."""
     access = accesses.select(F.lit("access").alias("doc_type"), *ACCESS_COLUMNS)
