@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from archlens.functions.time import utc_day
 from archlens.operators import assemble, correlate, extract
-from archlens.plans import catalogue, importing, log_health, reports, sketches, transfers
+from archlens.plans import catalogue, clients, importing, log_health, reports, sketches, transfers
 from archlens.plans import facts as fact_plans
 from archlens.session import configure, scratch_path
 from archlens.sinks import search, tables
@@ -485,3 +485,21 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, threshold: int = 2
     for _ in range(2):
         alerts.error_alerts(spark, _line_stream(spark, tables_dir), f"{run}/alerts", f"{run}/checkpoint", threshold)
     return alerts.current_alerts(spark, f"{run}/alerts")
+
+
+# Client analytics -------------------------------------------------------------------
+
+
+def co_download_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Co-download families of observations (connected components)."""
+    return clients.co_download_components(_accesses(spark, tables_dir))
+
+
+def similar_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client pairs with largely the same downloaded observations."""
+    return clients.similar_clients(_accesses(spark, tables_dir))
+
+
+def client_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client addresses grouped into usage profiles."""
+    return clients.client_usage_clusters(_accesses(spark, tables_dir))
