@@ -1,16 +1,20 @@
 """DuckDB statements that state what some jobs return, straight from the tables.
 
 The statements live as ``.sql`` files in the ``sql`` folder beside this module.  A file
-may read the view ``request_fragments``; ``statement`` inlines that view as a common
-table expression, so the returned text runs against the base tables alone.
+may read the views ``request_fragments``, ``accesses`` and ``ingests`` (themselves
+statements of this folder); ``statement`` inlines every view it needs, directly or
+through another view, as common table expressions, so the returned text runs against
+the base tables alone.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED_VIEWS = ["request_fragments"]
+# Views other statements may read, each listed after the views it reads itself.
+SHARED_VIEWS = ["request_fragments", "accesses", "ingests"]
 
 
 def raw(name: str) -> str:
@@ -19,10 +23,22 @@ def raw(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _reads(text: str, view: str) -> bool:
+    return re.search(rf"\b(FROM|JOIN)\s+{view}\b", text, re.IGNORECASE) is not None
+
+
 def statement(name: str) -> str:
     """The statement ``name`` with every shared view it reads inlined as a leading CTE."""
     body = raw(name)
-    views = [v for v in SHARED_VIEWS if v != name and v in body]
+    needed: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for v in SHARED_VIEWS:
+            if v != name and v not in needed and _reads(text, v):
+                needed.add(v)
+                pending.append(raw(v))
+    views = [v for v in SHARED_VIEWS if v in needed]
     if not views:
         return body
     ctes = ",\n".join(f"{v} AS (\n{raw(v)}\n)" for v in views)
@@ -32,5 +48,5 @@ def statement(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all statements that state a job's result (shared views left out)."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED_VIEWS)
+    """Names of all statements that state a job's result."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "request_fragments")
