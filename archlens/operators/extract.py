@@ -81,7 +81,9 @@ def fragments(lines: DataFrame, distinct: bool = False) -> DataFrame:
     rl = request_lines(lines, distinct=distinct, keep_line=True)
     line = F.col("line")
     before = before_last_thread(line)
-    with_host = match_groups(before, RETRIEVE_HOST_RE, 4)
+    # A line without "host=" cannot match the host form; skipping it there avoids the
+    # pattern's backtracking through every split of its gaps before it fails.
+    with_host = F.when(before.contains("host="), match_groups(before, RETRIEVE_HOST_RE, 4))
     plain = match_groups(before, RETRIEVE_RE, 3)
     retrieve = F.when(_flag("retrieve"), F.coalesce(with_host, F.concat(plain, F.array(F.lit(None).cast("string")))))
     parsed = rl.select(
