@@ -1,7 +1,7 @@
 """DuckDB statements that state what some jobs return, straight from the tables.
 
 The statements live as ``.sql`` files in the ``sql`` folder beside this module.  A file
-may read the views ``request_fragments``, ``accesses`` and ``ingests`` (themselves
+may read the views ``scanned_lines``, ``request_fragments``, ``accesses`` and ``ingests`` (themselves
 statements of this folder); ``statement`` inlines every view it needs, directly or
 through another view, as common table expressions, so the returned text runs against
 the base tables alone.
@@ -14,7 +14,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Views other statements may read, each listed after the views it reads itself.
-SHARED_VIEWS = ["request_fragments", "accesses", "ingests"]
+SHARED_VIEWS = ["scanned_lines", "request_fragments", "accesses", "ingests"]
 
 
 def raw(name: str) -> str:
@@ -49,4 +49,4 @@ def statement(name: str) -> str:
 
 def available() -> list[str]:
     """Names of all statements that state a job's result."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "request_fragments")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in ("scanned_lines", "request_fragments"))
