@@ -1,7 +1,7 @@
 """Correlate request fragments into downloads and uploads.
 
 Every fragment carries the request key ``(source_file, thread)``.  The lookup sides of
-the reference joins (data-reply sizes, located hosts, redirects, upload sizes, reply
+the correlation (data-reply sizes, located hosts, redirects, upload sizes, reply
 addresses, the first upload request) each reduce to one value per key, so they are
 computed together in a single grouped aggregation, ``key_summary``, which Spark
 pre-aggregates on the map side before its one shuffle on the key.  Requests and
