@@ -37,9 +37,11 @@ def running_max(
     """Add column ``out``: the largest ``value`` over rows of the same ``by`` whose ``order``
     comes before this row (and the row itself when ``inclusive``); NULL when none.
 
+    ``order`` must be numeric.  Rows tied in ``order`` are treated alike: the exclusive
+    form looks only at strictly earlier rows and the inclusive form at every row up to and
+    including the tie, so the result never depends on how ties happen to be ordered.
     ``chunk`` must be non-decreasing in ``order`` within a key (e.g. the hour of a
-    timestamp, or a line number divided by a block size).  Ties in ``order`` are broken by
-    the physical row order, so ``value`` should be equal for tied rows or ``inclusive`` used.
+    timestamp, or a line number divided by a block size).
     """
     by = list(by)
     base = df.withColumn("_chunk", chunk).withColumn("_val", value)
@@ -48,6 +50,6 @@ def running_max(
     carried = per_chunk.select(*by, "_chunk", F.max("_chunk_max").over(earlier).alias("_carry"))
     joined = base.join(carried, [*by, "_chunk"], "inner")
     end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    inside = Window.partitionBy(*by, "_chunk").orderBy(order).rangeBetween(Window.unboundedPreceding, end)
     local = F.max("_val").over(inside)
     return joined.withColumn(out, F.greatest(local, F.col("_carry"))).drop("_chunk", "_val", "_carry")

@@ -191,3 +191,37 @@ def test_log_health_on_made_up_lines(spark):
     assert (dup["n_rows"], dup["n_lines"], dup["n_redelivered"], dup["n_repeated"]) == (7, 6, 1, 1)
     late = sorted((r["line_no"], r["lag_ms"]) for r in log_health.out_of_order_lines(lines).collect())
     assert late == [(2, 4000), (3, 4000)]
+
+
+def test_client_sessions_equal_brute_force(spark, access_rows):
+    import datetime as dt
+
+    from archlens.plans import reports
+
+    acc, rows = access_rows
+    # Add made-up downloads with tied times and gaps of exactly and just over thirty minutes.
+    t0 = dt.datetime(2024, 1, 5, 10, 0, 0)
+    extra = [
+        ("10.99.0.1", t0, 5, "f1"), ("10.99.0.1", t0, 7, "f2"), ("10.99.0.1", t0 + dt.timedelta(minutes=30), 1, "f1"),
+        ("10.99.0.1", t0 + dt.timedelta(minutes=60, microseconds=1000), 2, "f3"),
+        ("10.99.0.1", t0 + dt.timedelta(minutes=60, microseconds=1000), 3, "f3"),
+    ]
+    base = [(r["ip"], r["ts"].replace(tzinfo=None), r["size"], r["file"]) for r in rows]
+    data = base + extra
+    df = spark.createDataFrame(data, "ip string, ts timestamp, size long, file string").repartition(5)
+    by_ip = defaultdict(list)
+    for ip, ts, size, file in data:
+        by_ip[ip].append((ts, size, file))
+    want = []
+    for ip, items in by_ip.items():
+        items.sort(key=lambda x: x[0])
+        sessions, prev = [], None
+        for ts, size, file in items:
+            if prev is None or (ts - prev) > dt.timedelta(minutes=30):
+                sessions.append([])
+            sessions[-1].append((ts, size, file))
+            prev = ts
+        for s in sessions:
+            want.append((ip, s[0][0], s[-1][0], len(s), sum(x[1] for x in s), len({x[2] for x in s})))
+    got = rows_of(reports.client_sessions(df))
+    assert got == sorted(want, key=repr)
