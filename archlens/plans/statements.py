@@ -1,8 +1,8 @@
 """DuckDB statements that state what some jobs return, straight from the tables.
 
 The statements live as ``.sql`` files in the ``sql`` folder beside this module.  A file
-may read the views ``scanned_lines``, ``request_fragments``, ``accesses``, ``ingests`` and
-``stored_facts`` (themselves
+may read the views ``scanned_lines``, ``request_fragments``, ``retrieve_requests``,
+``accesses``, ``ingests`` and ``stored_facts`` (themselves
 statements of this folder); ``statement`` inlines every view it needs, directly or
 through another view, as common table expressions, so the returned text runs against
 the base tables alone.
@@ -15,7 +15,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Views other statements may read, each listed after the views it reads itself.
-SHARED_VIEWS = ["scanned_lines", "request_fragments", "accesses", "ingests", "stored_facts"]
+SHARED_VIEWS = ["scanned_lines", "request_fragments", "retrieve_requests", "accesses", "ingests", "stored_facts"]
 
 
 def raw(name: str) -> str:
