@@ -27,11 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; every executor and the driver can reach it.
 
     Jobs write staged tables and stream checkpoints below it, never to a machine-local
-    folder.  It must be set by whoever starts the session.
+    folder.  When the session names none, a ``_checkpoints`` folder below the session's
+    warehouse directory (the shared storage its tables live in) is used and registered as
+    the session's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
