@@ -1,11 +1,9 @@
 """DuckDB statements that state what some jobs return, straight from the tables.
 
 The statements live as ``.sql`` files in the ``sql`` folder beside this module.  A file
-may read the views ``scanned_lines``, ``request_fragments``, ``retrieve_requests``,
-``accesses``, ``ingests`` and ``stored_facts`` (themselves
-statements of this folder); ``statement`` inlines every view it needs, directly or
-through another view, as common table expressions, so the returned text runs against
-the base tables alone.
+may read the views named in ``SHARED_VIEWS`` (themselves statements of this folder);
+``statement`` inlines every view it needs, directly or through another view, as common
+table expressions, so the returned text runs against the base tables alone.
 """
 
 from __future__ import annotations
@@ -15,7 +13,10 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Views other statements may read, each listed after the views it reads itself.
-SHARED_VIEWS = ["scanned_lines", "request_fragments", "retrieve_requests", "accesses", "ingests", "stored_facts"]
+SHARED_VIEWS = [
+    "scanned_lines", "request_fragments", "retrieve_requests", "archive_requests", "archived_files", "accesses",
+    "ingests", "stored_facts", "timed_downloads", "error_counts_hourly",
+]
 
 
 def raw(name: str) -> str:
@@ -50,4 +51,4 @@ def statement(name: str) -> str:
 
 def available() -> list[str]:
     """Names of all statements that state a job's result."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in ("scanned_lines", "request_fragments", "stored_facts"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in ("scanned_lines", "request_fragments", "stored_facts", "timed_downloads"))
