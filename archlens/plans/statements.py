@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Views other statements may read, each listed after the views it reads itself.
 SHARED_VIEWS = [
     "scanned_lines", "request_fragments", "retrieve_requests", "archive_requests", "archived_files", "accesses",
-    "ingests", "stored_facts", "timed_downloads", "error_counts_hourly",
+    "client_daily_downloads", "ingests", "stored_facts", "timed_downloads", "error_counts_hourly",
 ]
 
 
