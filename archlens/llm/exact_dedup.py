@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from archlens.llm.storage import only_documents, prepare, staged
+from archlens.llm.storage import document_order, document_ref, given_id, kept_documents, only_documents, prepare, staged
 
 #: Fingerprints that one owner handles at most, on average: 64 MB of them with their sources.
 OWNED = 4_000_000
@@ -63,13 +63,14 @@ def rice_decode(code: bytes, count: int, bits: int, low: int) -> np.ndarray:
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """``list_id, ids, digests``: per list, its rows' ids and SHA-256 digests, packed in order of the digests.
+    """``list_id, ids, hashes, digests``: per list, its rows' ids, text hashes and SHA-256 digests, packed in order of the digests.
 
     A fingerprint is the first 8 bytes of a digest, so this order is that of the fingerprints.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int | None] = []
+        hashes: list[int] = []
         digests: list[bytes] = []
 
         def packed() -> pa.RecordBatch:
@@ -77,19 +78,23 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
             return pa.record_batch({
                 "list_id": [uuid.uuid4().hex],
                 "ids": pa.array([[ids[i] for i in order]], pa.list_(pa.int64())),
+                "hashes": pa.array([[hashes[i] for i in order]], pa.list_(pa.int64())),
                 "digests": pa.array([b"".join(digests[i] for i in order)], pa.binary()),
             })
 
         for batch in batches:
             ids += batch.column("doc_id").to_pylist()
+            hashes += batch.column("text_hash").to_pylist()
             digests += [hashlib.sha256((t or b"").lower()).digest() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             if len(ids) >= LISTED:
                 yield packed()
-                ids, digests = [], []
+                ids, hashes, digests = [], [], []
         if ids:
             yield packed()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, "list_id string, ids array<long>, digests binary")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        digest, "list_id string, ids array<long>, hashes array<long>, digests binary"
+    )
 
 
 def _leading(digests: bytes) -> np.ndarray:
@@ -97,7 +102,7 @@ def _leading(digests: bytes) -> np.ndarray:
 
 
 def _suspects(lists: DataFrame, owners: int) -> DataFrame:
-    """``doc_id, text_sha256, suspect`` for each row: whether its fingerprint occurs more than once."""
+    """``doc_id, text_hash, text_sha256, suspect`` for each row: whether its fingerprint occurs more than once."""
     width = (1 << 64) // owners + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +134,7 @@ def _suspects(lists: DataFrame, owners: int) -> DataFrame:
                 digests = row["digests"]
                 yield pa.record_batch({
                     "doc_id": pa.array(row["ids"], pa.int64()),
+                    "text_hash": pa.array(row["hashes"], pa.int64()),
                     "text_sha256": [digests[i : i + 32].hex() for i in range(0, len(digests), 32)],
                     "suspect": shared[which] | (counts[which] > 1),
                 })
@@ -138,23 +144,26 @@ def _suspects(lists: DataFrame, owners: int) -> DataFrame:
         .groupBy("owner").applyInPandas(answer, "list_id string, owner int, n int, shared binary")
         .groupBy("list_id").agg(F.collect_list(F.struct("owner", "n", "shared")).alias("answers"))
     )
-    return lists.join(answers, "list_id").select("ids", "digests", "answers").mapInArrow(mark, "doc_id long, text_sha256 string, suspect boolean")
+    return lists.join(answers, "list_id").select("ids", "hashes", "digests", "answers").mapInArrow(
+        mark, "doc_id long, text_hash long, text_sha256 string, suspect boolean"
+    )
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:
-    """For each row: ``doc_id, keep_id, group_size, kept, text_sha256``, where ``keep_id`` is the id of the copy that stays."""
+    """For each row: ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``, where ``keep_id`` is the id of the copy that stays."""
     spark = prepare(docs.sparkSession)
     lists = staged(_fingerprints(docs), "fingerprints")
     rows = lists.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // OWNED)
     marked = staged(_suspects(lists, owners), "suspects")
-    suspects = marked.where("suspect").select("doc_id", "text_sha256")
+    suspects = marked.where("suspect").select("doc_id", "text_hash", "text_sha256")
 
     # The suspects' bytes, compared in full: equal texts meet in a group, keyed by the text itself.
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    texts = only_documents(docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("ref"), "text"), suspects.select(F.struct("doc_id").alias("ref")))
+    refs = staged(suspects.select(F.struct(document_order().alias("doc_order"), "text_hash").alias("ref")).distinct(), "suspect-refs")
+    texts = only_documents(docs.select(document_ref().alias("ref"), "text"), refs)
     groups = (
-        texts.select("ref.doc_id", F.translate(F.coalesce("text", F.lit("")), upper, lower).alias("same"))
+        texts.select(given_id("ref.doc_order").alias("doc_id"), F.translate(F.coalesce("text", F.lit("")), upper, lower).alias("same"))
         .groupBy("same").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select(F.sha2(F.col("same").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size")
     )
@@ -162,8 +171,14 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     # Rows that repeat the id of the copy that stays are told apart by a number.
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     first = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("keep_id")) == 1
-    copies = found.select("doc_id", "keep_id", "group_size", (stays & first).alias("kept"), "text_sha256")
+    copies = found.select("doc_id", "keep_id", "group_size", (stays & first).alias("kept"), "text_sha256", "text_hash")
     alone = marked.where("NOT suspect").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256", "text_hash"
     )
     return alone.unionByName(copies)
+
+
+def without_exact_copies(docs: DataFrame) -> DataFrame:
+    """One row of each group of equal texts, with all its columns."""
+    decisions = exact_copies(docs).select(document_order().alias("doc_order"), "text_hash", "kept")
+    return kept_documents(docs, staged(decisions, "exact-copies"))

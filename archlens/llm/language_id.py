@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archlens.llm.storage import prepare
 from archlens.llm.text_arrays import TextSlice, mix, slices
 
 UNDETERMINED = "und"
@@ -61,6 +62,8 @@ def _lower_slices(column: pa.Array) -> Iterator[TextSlice]:
 def train(labelled: DataFrame, lengths: tuple[int, ...] = (2, 3, 4), buckets: int = 1 << 16, smoothing: float = 0.5) -> LanguageModel:
     """Fit a model on the ``text`` and non-null ``lang`` of all rows.  ``buckets`` is a power of two."""
 
+    prepare(labelled.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
@@ -102,37 +105,47 @@ def has_letter(text: str) -> bool:
     return any(m[0].isalpha() for m in MAYBE_LETTER.finditer(text))
 
 
+def _scored(column: pa.Array, m: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The language and its posterior probability for each text of a column."""
+    kinds = len(m.languages)
+    best, sure = np.zeros(len(column), np.int64), np.zeros(len(column))
+    for piece in _lower_slices(column) if kinds else ():
+        sums = np.zeros((len(piece.data) + 1, kinds))
+        for grams in gram_buckets(piece, m.lengths, len(m.weights)):
+            sums[1:] += m.weights[grams]
+        np.cumsum(sums, axis=0, out=sums)
+        logs = sums[piece.offsets[1:]] - sums[piece.offsets[:-1]] + m.prior
+        chances = np.exp(logs - logs.max(1, keepdims=True))
+        here = slice(piece.first, piece.first + len(piece))
+        best[here], sure[here] = logs.argmax(1), chances.max(1) / chances.sum(1)
+    letters = np.array([bool(kinds) and t is not None and has_letter(t) for t in column.to_pylist()], bool)
+    return np.array([*m.languages, UNDETERMINED], object)[np.where(letters, best, kinds)], np.where(letters, sure, 0.0)
+
+
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``; the score is the language's posterior probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        kinds = len(m.languages)
         for batch in batches:
-            column = batch.column("text")
-            best, sure = np.zeros(len(column), np.int64), np.zeros(len(column))
-            for piece in _lower_slices(column) if kinds else ():
-                sums = np.zeros((len(piece.data) + 1, kinds))
-                for grams in gram_buckets(piece, m.lengths, len(m.weights)):
-                    sums[1:] += m.weights[grams]
-                np.cumsum(sums, axis=0, out=sums)
-                logs = sums[piece.offsets[1:]] - sums[piece.offsets[:-1]] + m.prior
-                chances = np.exp(logs - logs.max(1, keepdims=True))
-                here = slice(piece.first, piece.first + len(piece))
-                best[here] = logs.argmax(1)
-                sure[here] = chances.max(1) / chances.sum(1)
-            letters = np.array([bool(kinds) and t is not None and has_letter(t) for t in column.to_pylist()], bool)
-            names = np.array([*m.languages, UNDETERMINED], object)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "lang_pred": pa.array(names[np.where(letters, best, kinds)], pa.string()),
-                "score": np.where(letters, sure, 0.0),
-            })
+            names, scores = _scored(batch.column("text"), shared.value)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": scores})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, lang_pred string, score double")
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language is determined with at least this probability."""
+    shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = _scored(batch.column("text"), shared.value)
+            yield batch.filter(pa.array((names != UNDETERMINED) & (scores >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """A quarter of the ids, which training leaves out so that accuracy can be measured on them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

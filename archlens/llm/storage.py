@@ -22,6 +22,7 @@ from archlens.session import configure, scratch_path
 
 #: Most rows of document keys that a join may broadcast: about 100 MB once hashed.
 BROADCAST_ROWS = 1_000_000
+LAST = (1 << 63) - 1
 
 
 _has_package: set[str] = set()
@@ -51,21 +52,44 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def document_ref(text: str = "text") -> Column:
-    """A key for joins that also holds for null or repeated ids: the id with a hash of the text."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text).alias("text_hash"))
+def document_order() -> Column:
+    """The id, by which documents are ranked; one without an id comes last."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
+
+
+def given_id(order: str) -> Column:
+    """The id that ``document_order`` was made from."""
+    return F.nullif(F.col(order), F.lit(LAST))
+
+
+def document_ref() -> Column:
+    """A key for joins that also holds for null or repeated ids: the id's rank with a hash of the text."""
+    return F.struct(document_order().alias("doc_order"), F.xxhash64("text").alias("text_hash"))
+
+
+def _small(keys: DataFrame) -> DataFrame:
+    """A staged table of distinct keys, to be broadcast if counting shows that it is small, else joined by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def only_documents(docs: DataFrame, refs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``ref`` is among those of the staged table ``refs``.
+    """The rows of ``docs`` whose ``ref`` is among those of the staged table ``refs``; no text is shuffled if these are few."""
+    return docs.join(_small(refs.select("ref")), "ref", "left_semi")
+
+
+def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``decisions`` (``doc_order, text_hash, kept``, one per row) keep.
 
-    Their number is counted first.  Up to ``BROADCAST_ROWS`` of them go to every task, so
-    that no text is shuffled; more of them are joined by a shuffle.
+    Where several rows have the same id and text, and one of them is kept, one remains.
     """
-    wanted = refs.select("ref").distinct()
-    if refs.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    return docs.join(wanted, "ref", "left_semi")
+    by_ref = decisions.groupBy(F.struct("doc_order", "text_hash").alias("ref")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    special = staged(by_ref.where("NOT kept OR n > 1"), "decisions")
+    rows = docs.select(document_ref().alias("ref"), F.struct(*docs.columns).alias("row"))
+    rest = rows.join(_small(special.select("ref")), "ref", "left_anti")
+    repeated = special.where("kept").select("ref")
+    if not repeated.isEmpty():
+        rest = rest.union(only_documents(rows, repeated).dropDuplicates(["ref"]))
+    return rest.select("row.*")
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:

@@ -24,12 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from archlens.llm.storage import only_documents, prepare, staged
+from archlens.llm.storage import LAST, document_order, given_id, only_documents, prepare, staged
 from archlens.llm.text_arrays import BLANKS, SECOND_BASE, run_hashes, slices, within, word_hashes, words
 
 #: Perfect difference sets by period: each non-zero residue is the difference of exactly one pair.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
-LAST = (1 << 63) - 1
 
 
 def cover(window: int) -> tuple[int, tuple[int, ...], int]:
@@ -127,7 +126,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> tuple[DataFrame, Dat
     each document that loses words: ``doc_order, text_hash, n_removed, kept_text, kept_sha256``.
     """
     prepare(docs.sparkSession)
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_order"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = docs.select(document_order().alias("doc_order"), F.xxhash64("text").alias("text_hash"), "text")
     scanned = staged(_anchors(rows, window), "anchors")
 
     same_run = Window.partitionBy("run")
@@ -148,7 +147,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> tuple[DataFrame, Dat
     marked = candidates.drop("near").dropDuplicates(["doc_order", "text_hash"]).join(marks, ["doc_order", "text_hash"])
     shortened = staged(_shortened(marked, window), "shortened")
     statistics = scanned.drop("anchors").join(shortened.drop("kept_text"), ["doc_order", "text_hash"], "left").select(
-        F.nullif("doc_order", F.lit(LAST)).alias("doc_id"), "n_words",
+        given_id("doc_order").alias("doc_id"), "n_words",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"),
     )
     return statistics, shortened
