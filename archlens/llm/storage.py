@@ -67,14 +67,14 @@ def document_ref() -> Column:
     return F.struct(document_order().alias("doc_order"), F.xxhash64("text").alias("text_hash"))
 
 
-def _small(keys: DataFrame) -> DataFrame:
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """A staged table of distinct keys, to be broadcast if counting shows that it is small, else joined by a shuffle."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def only_documents(docs: DataFrame, refs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``ref`` is among those of the staged table ``refs``; no text is shuffled if these are few."""
-    return docs.join(_small(refs.select("ref")), "ref", "left_semi")
+    return docs.join(broadcast_if_small(refs.select("ref")), "ref", "left_semi")
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     by_ref = decisions.groupBy(F.struct("doc_order", "text_hash").alias("ref")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     special = staged(by_ref.where("NOT kept OR n > 1"), "decisions")
     rows = docs.select(document_ref().alias("ref"), F.struct(*docs.columns).alias("row"))
-    rest = rows.join(_small(special.select("ref")), "ref", "left_anti")
+    rest = rows.join(broadcast_if_small(special.select("ref")), "ref", "left_anti")
     repeated = special.where("kept").select("ref")
     if not repeated.isEmpty():
         rest = rest.union(only_documents(rows, repeated).dropDuplicates(["ref"]))
