@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from archlens.llm.decontamination import benchmark_leaks
 from archlens.llm.exact_dedup import exact_copies
 from archlens.llm.language_id import identify_languages
+from archlens.llm.line_dedup import line_statistics
 from archlens.llm.near_dedup import near_copies
 from archlens.llm.packing import pack
+from archlens.llm.secrets_scan import secret_spans
 from archlens.llm.substring_dedup import repeated_passages
+from archlens.llm.token_records import recorded_tokens
+from archlens.llm.warc import archived_pages
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,11 +43,34 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "class_size", "kept")
 
 
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document shows secrets, how many of each kind openly, and where encodings hide more."""
+    found = secret_spans(table(spark, tables_dir, "documents"))
+    openly = F.split("base", ",")
+    counts = [F.size(F.filter(openly, lambda s, k=k: s.startswith(f"{k}:"))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and the document that stays."""
     return exact_copies(table(spark, tables_dir, "documents")).drop("text_hash")
 
 
+def token_record_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in files of token ids, as read back from them."""
+    return recorded_tokens(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line up to one edit."""
+    return line_statistics(table(spark, tables_dir, "documents"))
+
+
+def archived_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What WARC archives of all web pages hold, as read back from them."""
+    return archived_pages(table(spark, tables_dir, "pages"))
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 1,024 tokens."""
     pieces = pack(docs, tokenizer("byte_bpe_50k.json"))
