@@ -156,7 +156,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     rows = lists.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // OWNED)
     marked = staged(_suspects(lists, owners), "suspects")
-    suspects = marked.where("suspect").select("doc_id", "text_hash", "text_sha256")
+    # Rows that repeat the id of the copy that stays are told apart by a number.
+    same_row = Window.partitionBy("doc_id", "text_sha256").orderBy("text_hash")
+    suspects = marked.where("suspect").select("doc_id", "text_hash", "text_sha256", F.row_number().over(same_row).alias("nth"))
 
     # The suspects' bytes, compared in full: equal texts meet in a group, keyed by the text itself.
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -168,10 +170,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         .select(F.sha2(F.col("same").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size")
     )
     found = suspects.join(groups, "text_sha256")
-    # Rows that repeat the id of the copy that stays are told apart by a number.
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    first = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("keep_id")) == 1
-    copies = found.select("doc_id", "keep_id", "group_size", (stays & first).alias("kept"), "text_sha256", "text_hash")
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)
+    copies = found.select("doc_id", "keep_id", "group_size", stays.alias("kept"), "text_sha256", "text_hash")
     alone = marked.where("NOT suspect").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256", "text_hash"
     )
