@@ -31,7 +31,7 @@ from archlens.llm.alignment import best_occurrence
 from archlens.llm.storage import prepare
 from archlens.llm.text_arrays import NOT_ALNUM, TextSlice, slices, within
 
-Q = 8  # characters of a q-gram: as many bytes as an integer has
+Q = 12  # bytes of a q-gram
 SHORTEST = 50
 PASSAGE = 128
 #: Passages that one scan looks for, about 150 MB of index in a task.
@@ -51,10 +51,11 @@ def plain(piece: TextSlice) -> TextSlice:
 
 
 def grams(data: np.ndarray) -> np.ndarray:
-    """The q-gram at each position but the last ``Q - 1``, as an integer."""
+    """A 64-bit hash of the q-gram at each position but the last ``Q - 1``, from its first and last 8 bytes."""
     if len(data) < Q:
         return np.zeros(0, np.uint64)
-    return np.ndarray((len(data) - Q + 1,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    return eights[: len(data) - Q + 1] * np.uint64(0x9E3779B97F4A7C15) + eights[Q - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def hashed(codes: np.ndarray) -> np.ndarray:
@@ -127,8 +128,9 @@ def occurrences(piece: TextSlice, index: PassageIndex) -> Iterator[tuple[int, in
         budget = int(index.budgets[which])
         low = (b - 2) * budget - PASSAGE  # the band's first diagonal
         pattern = index.texts[which]
-        text = int(np.searchsorted(piece.offsets, max(0, low + budget + len(pattern) // 2), "right")) - 1
-        for t in {text, max(0, text - 1), min(len(piece) - 1, text + 1)}:  # a band may touch the neighbours of its text
+        # The stretch of text that the band covers may lie in several texts.
+        texts = np.searchsorted(piece.offsets, [max(0, low - budget), low + len(pattern) + 3 * budget], "right") - 1
+        for t in range(int(texts[0]), min(int(texts[1]), len(piece) - 1) + 1):
             begin, end = max(low - budget, int(piece.offsets[t])), min(low + len(pattern) + 3 * budget, int(piece.offsets[t + 1]))
             if end - begin >= len(pattern) - budget and (hit := best_occurrence(pattern, piece.data[begin:end].tobytes(), budget)):
                 nearest[t, which] = min(hit[0], nearest.get((t, which), budget))
@@ -155,7 +157,7 @@ def _found(column: pa.Array, index: PassageIndex) -> Iterator[tuple[int, int, in
             yield piece.first + text, item, edits
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
     """``doc_id, item_id, passages, edits`` for each document and item with a passage in common; ``edits`` of the nearest."""
     spark = prepare(docs.sparkSession)
     schema = "doc_id long, item_id long, passages long, edits long"
@@ -178,7 +180,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], schema)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which no benchmark passage is found."""
     spark = prepare(docs.sparkSession)
     for block in benchmark_blocks(benchmark, edit_share):
