@@ -39,9 +39,6 @@ LOCATED_TAG = "Host ID/IP: "
 TS_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}"
 IPV4_SHAPE_RE = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 FILE_RE = r"\d+_\d+[^|]+"
-# Download request with and without a named host; the host form is tried first.
-RETRIEVE_HOST_RE = rf"^({TS_RE}).*client_address=\('({IPV4_SHAPE_RE}).*file_id=({FILE_RE}).*host=(\S+).*$"
-RETRIEVE_RE = rf"^({TS_RE}).*client_address=\('({IPV4_SHAPE_RE}).*file_id=({FILE_RE}).*$"
 CLIENT_IP_RE = rf"^.*client_address=\('({IPV4_SHAPE_RE})"
 SIZE_RE = r"^.*[sS]ize:\s(\d+)"
 ARCHIVED_FILE_RE = r"^.*URI:\s(\d+_\d+\S+)"
@@ -50,8 +47,6 @@ TRANSFER_RE = r"^.*Total time for handling request: (\d+(?:\.\d+)?) s(?:, rate:
 OBS_PARTS_RE = r"^(\d+)_(\d+)"
 LEVEL_RE = rf"^{TS_RE} \[([^\]]*)\]"
 
-_SEP = "\u0001"
-
 
 def thread_of(line: Column) -> Column:
     """All text after the last ``Thread-``, kept verbatim (closing bracket included)."""
@@ -80,15 +75,25 @@ def line_level(line: Column) -> Column:
     return F.when(line_instant(line).isNotNull() & line.rlike(LEVEL_RE), level)
 
 
-def match_groups(text: Column, pattern: str, n: int) -> Column:
-    """Groups 1..n of a full-line pattern in one regex pass, as an array; NULL when it does not match.
+def last_field(text: Column, label: str, value: str) -> tuple[Column, Column]:
+    """The last place in ``text`` where ``label`` stands before a ``value``: the value, and the text before the
+    label; both are empty if there is none."""
+    return F.regexp_extract(text, f"^.*{label}({value})", 1), F.regexp_extract(text, f"^(.*){label}{value}", 1)
+
+
+def download_request(before_thread: Column) -> Column:
+    """Time, client address, file and host of a download request as an array, or NULL if one but the host is missing.
 
-    ``regexp_replace`` of an anchored pattern rewrites the whole text into its groups, so one
-    evaluation yields every group, where ``regexp_extract`` would re-run the pattern per group.
+    The fields come in this order, so each is searched for in the text before the next one,
+    from the last to the first.  A host that stands before the file is not the request's.
     """
-    rewritten = F.regexp_replace(text, pattern, "".join(f"{_SEP}${i}" for i in range(1, n + 1)))
-    matched = rewritten.startswith(_SEP) & ~text.startswith(_SEP)
-    return F.when(matched, F.slice(F.split(rewritten, _SEP), 2, n))
+    host, before_host = last_field(before_thread, "host=", r"\S+")
+    named, before_named = last_field(before_host, "file_id=", FILE_RE)
+    unnamed, before_unnamed = last_field(before_thread, "file_id=", FILE_RE)
+    has_host = named != ""
+    client, before_client = last_field(F.when(has_host, before_named).otherwise(before_unnamed), r"client_address=\('", IPV4_SHAPE_RE)
+    stamp = F.regexp_extract(before_client, f"^{TS_RE}", 0)
+    return F.when(stamp != "", F.array(stamp, client, F.when(has_host, named).otherwise(unnamed), F.when(has_host, host)))
 
 
 def last_group(text: Column, pattern: str) -> Column:

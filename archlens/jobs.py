@@ -442,6 +442,9 @@ def import_structured_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = f"{tables_dir.rstrip('/')}/log_lines.parquet"
+    if tables.is_folder(spark, table):
+        return stream_importer.read_line_stream(spark, table)
     return stream_importer.read_line_stream(spark, tables_dir, glob="log_lines.parquet")
 
 

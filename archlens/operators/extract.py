@@ -23,17 +23,15 @@ from archlens.functions.grammar import (
     LOCATED_TAG,
     MARKERS,
     REPLY_IP_RE,
-    RETRIEVE_HOST_RE,
-    RETRIEVE_RE,
     SIZE_RE,
     THREAD_TAG,
     TRANSFER_RE,
     TRANSFER_TAG,
     before_last_thread,
+    download_request,
     last_group,
     line_instant,
     located_host,
-    match_groups,
     obs_id_of,
     obs_ts_of,
     thread_of,
@@ -81,14 +79,9 @@ def fragments(lines: DataFrame, distinct: bool = False) -> DataFrame:
     rl = request_lines(lines, distinct=distinct, keep_line=True)
     line = F.col("line")
     before = before_last_thread(line)
-    # A line without "host=" cannot match the host form; skipping it there avoids the
-    # pattern's backtracking through every split of its gaps before it fails.
-    with_host = F.when(before.contains("host="), match_groups(before, RETRIEVE_HOST_RE, 4))
-    plain = match_groups(before, RETRIEVE_RE, 3)
-    retrieve = F.when(_flag("retrieve"), F.coalesce(with_host, F.concat(plain, F.array(F.lit(None).cast("string")))))
     parsed = rl.select(
         "*",
-        retrieve.alias("_r"),
+        F.when(_flag("retrieve"), download_request(before)).alias("_r"),
         F.when(_flag("archive"), line_instant(line)).alias("a_ts"),
         F.when(_flag("archive"), last_group(before, CLIENT_IP_RE)).alias("a_ip"),
         (_flag("located") & before.contains(LOCATED_TAG)).alias("loc_present"),

@@ -19,6 +19,8 @@ seldom appear, then checked by an exact intersection count.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def jaccard_pairs(sets: DataFrame, member: str, element: str, threshold: float,
     ranked = s.join(freq, "e").withColumn(
         "pos", F.row_number().over(Window.partitionBy("m").orderBy("df", "e"))
     )
-    prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + F.lit(1)
+    prefix_len = F.col("n") - F.ceil(F.lit(Decimal(str(threshold))) * F.col("n")) + F.lit(1)
     prefix = ranked.where(F.col("pos") <= prefix_len).select("m", "e", "n")
     a = prefix.select(F.col("m").alias("a"), "e", F.col("n").alias("size_a"))
     b = prefix.select(F.col("m").alias("b"), "e", F.col("n").alias("size_b"))

@@ -26,8 +26,8 @@ def import_fragments(spark: SparkSession, frags: DataFrame, target: str) -> None
     access = correlate.accesses_from(frags, summary)
     ingest = correlate.ingests_from(frags, summary)
     facts_ = correlate.facts_from(access, ingest)
-    tables.upsert(spark, facts_.where(F.col("doc_type") == "access"), target, "access")
-    tables.upsert(spark, facts_.where(F.col("doc_type") == "ingest"), target, "ingest")
+    for name in ("access", "ingest"):
+        tables.upsert(spark, facts_.where(F.col("doc_type") == name), target, name, files_read=frags)
     tables.append_rejects(spark, extract.parse_rejects(frags), target)
 
 
@@ -81,8 +81,8 @@ def import_records(spark: SparkSession, records: DataFrame, target: str) -> None
     staged = spark.read.parquet(path)
     summary = correlate.key_summary(staged)
     facts_ = correlate.facts_from(correlate.accesses_from(staged, summary), correlate.ingests_from(staged, summary))
-    tables.upsert(spark, facts_.where(F.col("doc_type") == "access"), target, "access")
-    tables.upsert(spark, facts_.where(F.col("doc_type") == "ingest"), target, "ingest")
+    for name in ("access", "ingest"):
+        tables.upsert(spark, facts_.where(F.col("doc_type") == name), target, name, files_read=staged)
     rejects = structured_log.structured_log_rejects(records).select(
         "source_file", "line_no", "reason", "record", F.current_date().alias("run_day")
     )

@@ -8,7 +8,7 @@ different files stay apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from archlens.functions.grammar import is_log_file
@@ -58,8 +58,9 @@ def read_log_tree(spark: SparkSession, root: str, glob: str = "*.nglog", since_e
     Files are found by ``glob`` at any depth; Spark skips names starting with ``.`` or
     ``_``.  With ``since_epoch_s`` only files whose modification time, cut to seconds,
     is after the cutoff are read; the filter on the file metadata prunes whole files.
-    Text sources carry no line positions, so ``line_no`` is NULL here.  A missing root
-    raises an error; a tree without matching files gives an empty table.
+    ``source_file`` is the path below ``root``.  ``line_no`` counts from 1: a large file is
+    read in blocks, whose lines are counted first, so that each block knows those before it.
+    A missing root raises an error; a tree without matching files gives an empty table.
     """
     df = (
         spark.read.option("recursiveFileLookup", "true")
@@ -67,10 +68,22 @@ def read_log_tree(spark: SparkSession, root: str, glob: str = "*.nglog", since_e
         .text(root)
         .select(
             F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("_mtime"),
             F.col("value").alias("line"),
         )
     )
     if since_epoch_s is not None:
         df = df.where(F.col("_mtime") >= F.timestamp_seconds(F.lit(since_epoch_s + 1)))
-    return df.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "line")
+    df = df.select("source_file", "_block", F.monotonically_increasing_id().alias("_id"), "line")
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = df.groupBy("source_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).select(
+        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    # Spark gives paths as URIs, with a scheme and escapes.
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
+    path = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+    return df.join(blocks, ["source_file", "_block"]).select(
+        F.substr(path, F.instr(path, base) + F.lit(len(base))).alias("source_file"),
+        (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line",
+    )

@@ -49,7 +49,7 @@ def validated_records(records: DataFrame) -> DataFrame:
         F.variant_get(v, "$.size", "bigint").alias("_size"),
     )
     ts = F.when(F.col("_ts_text").rlike(STAMP_RE), utc_instant(F.col("_ts_text")))
-    size_present = F.col("_size_type").isNotNull() & (F.col("_size_type") != "VOID")
+    size_present = F.col("_size_type").isNotNull()
     reason = (
         F.when(~F.col("_object"), F.lit("not_json"))
         .when(F.col("_ts_text").isNull() | F.col("thread").isNull() | F.col("kind").isNull(), F.lit("missing_field"))

@@ -113,3 +113,56 @@ def test_structured_records_validation(spark):
 
     acc = correlate.accesses_from(structured_log.record_fragments(df)).collect()
     assert [(r["file"], r["size"], r["ip"]) for r in acc] == [("5_20240101000000_a.fits", 42, "10.0.0.1")]
+
+
+def test_grown_file_replaces_the_uploads_it_no_longer_yields(spark, small, scratch):
+    """Half of every file and then all of it leaves what one full import leaves."""
+    lines = read_table(spark, small, "log_lines")
+    half = lines.groupBy("source_file").agg(F.percentile("line_no", 0.5).alias("middle"))
+    later = lines.join(half, "source_file").where("line_no > middle").drop("middle")
+    importing.import_logs(spark, later, scratch)
+    importing.import_logs(spark, lines, scratch)
+    assert rows_of(tables.stored_facts(spark, scratch)) == rows_of(facts.stored_facts(lines))
+
+
+def test_an_interrupted_write_is_finished_by_the_next_run(spark, scratch, monkeypatch):
+    first = [(LOG, 1, _req("2024-01-01T00:00:00.000", 1, "1_20240101000000_a")), (LOG, 2, _reply(1, 5))]
+    other = [("n/b.nglog", 1, _req("2024-01-01T00:00:00.000", 1, "2_20240101000000_b")), ("n/b.nglog", 2, _reply(1, 6))]
+    importing.import_logs(spark, lines_df(spark, first), scratch)
+    write = tables._replace_days
+
+    def broken(session, target, name, staged, days):
+        """Empties the day, as a write that stops midway may, and fails."""
+        session.read.schema(tables.SCHEMAS[name]).parquet(staged).limit(0).drop("day").write.mode("overwrite").parquet(
+            f"{target}/{name}/day={days[0].isoformat()}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "_replace_days", broken)
+    try:
+        importing.import_logs(spark, lines_df(spark, other), scratch)
+    except RuntimeError:
+        pass
+    assert tables.stored_facts(spark, scratch).count() == 0
+    monkeypatch.setattr(tables, "_replace_days", write)
+    importing.import_logs(spark, lines_df(spark, []), scratch)
+    assert sorted(r["file"] for r in tables.stored_facts(spark, scratch).collect()) == ["1_20240101000000_a", "2_20240101000000_b"]
+
+
+def test_text_tree_lines_have_their_place(spark, tmp_path):
+    root = Path(tmp_path) / "log root"
+    (root / "gw-01").mkdir(parents=True)
+    (root / "gw-01" / "a+b.nglog").write_text("".join(f"line {i}\n" for i in range(1, 4001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_log_tree(spark, str(root)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r["source_file"], r["line"]) for r in rows} == {("gw-01/a+b.nglog", f"line {r['line_no']}") for r in rows}
+    assert len(rows) == 4000
+
+
+def test_a_null_size_is_rejected(spark):
+    record = '{"ts": "2024-01-01T00:00:00.000", "thread": "T-2", "kind": "archive_size", "size": null}'
+    df = spark.createDataFrame([("s.jsonl", 1, record)], "source_file string, line_no long, record string")
+    assert [r["reason"] for r in structured_log.structured_log_rejects(df).collect()] == ["bad_size"]
