@@ -65,6 +65,7 @@ def jaccard_pairs(sets: DataFrame, member: str, element: str, threshold: float,
     ``sets`` holds one row per (member, element); repeats are removed here.  Only members
     with at least ``min_size`` elements take part.
     """
+    exact = F.lit(Decimal(str(threshold)))  # as a binary fraction, 0.55 of 100 would be more than 55
     s = sets.select(F.col(member).alias("m"), F.col(element).alias("e")).distinct()
     sizes = s.groupBy("m").agg(F.count("*").alias("n")).where(F.col("n") >= min_size)
     s = s.join(sizes, "m")
@@ -72,14 +73,14 @@ def jaccard_pairs(sets: DataFrame, member: str, element: str, threshold: float,
     ranked = s.join(freq, "e").withColumn(
         "pos", F.row_number().over(Window.partitionBy("m").orderBy("df", "e"))
     )
-    prefix_len = F.col("n") - F.ceil(F.lit(Decimal(str(threshold))) * F.col("n")) + F.lit(1)
+    prefix_len = F.col("n") - F.ceil(exact * F.col("n")) + F.lit(1)
     prefix = ranked.where(F.col("pos") <= prefix_len).select("m", "e", "n")
     a = prefix.select(F.col("m").alias("a"), "e", F.col("n").alias("size_a"))
     b = prefix.select(F.col("m").alias("b"), "e", F.col("n").alias("size_b"))
     # Size filter: J >= t needs min(|A|, |B|) >= t * max(|A|, |B|).
     candidates = a.join(b, "e").where(
         (F.col("a") < F.col("b"))
-        & (F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b"))
+        & (F.least("size_a", "size_b") >= exact * F.greatest("size_a", "size_b"))
     ).select("a", "b", "size_a", "size_b").distinct()
     # Exact intersection: expand the smaller set of each pair and look its elements up in the other.
     small_is_a = F.col("size_a") <= F.col("size_b")
@@ -93,5 +94,5 @@ def jaccard_pairs(sets: DataFrame, member: str, element: str, threshold: float,
     hits = expanded.join(elements.withColumnRenamed("m", "_large"), ["_large", "e"], "left_semi")
     shared = hits.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    similar = shared.where(F.col("shared") >= F.lit(threshold) * union)
+    similar = shared.where(F.col("shared") >= exact * union)
     return similar.select("a", "b", "size_a", "size_b", "shared", (F.col("shared") / union).alias("jaccard"))

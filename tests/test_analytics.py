@@ -83,6 +83,12 @@ def test_jaccard_pairs_on_tiny_sets(spark):
     assert got == [("a", "b", 4, 4, 3, 0.6)]
 
 
+def test_jaccard_pairs_at_exactly_the_threshold(spark):
+    rows = [("a", e) for e in range(100)] + [("b", e) for e in range(45, 100)]
+    got = rows_of(jaccard_pairs(spark.createDataFrame(rows, "m string, e long"), "m", "e", 0.55))
+    assert got == [("a", "b", 100, 55, 55, 0.55)]
+
+
 def test_nearest_rank_matches_definition(spark):
     values = [5.0, 1.0, 3.0, 3.0, 9.0, 2.0, 7.0]
     df = spark.createDataFrame([("h", v) for v in values] + [("h", None)], "g string, x double")

@@ -103,3 +103,16 @@ def test_request_lines_flags_every_kind(spark):
     row = got[0]
     assert row["thread"] == "1] "
     assert row["is_data_reply"] and row["is_redirect"] and not row["is_retrieve"]
+
+
+def test_the_last_of_repeated_labels_counts(spark):
+    head = "2024-01-01T10:00:00.000 [INFO] client_address=('10.0.0.1', 5) client_address=('10.0.0.2', 5) path=|RETRIEVE?"
+    rows = [
+        (F1, 1, head + "file_id=1_20240101101010_a| file_id=2_20240101101010_b| host=x:1 host=y:1 [Thread-1]"),
+        (F1, 2, head + "file_id=1_20240101101010_a| host=x:1 file_id=2_20240101101010_b| [Thread-2]"),
+        (F1, 3, head + "file_id=1_20240101101010_a| file_id=none| host= [Thread-3]"),
+    ]
+    got = extract.retrieve_requests(_frags(spark, rows)).select("line_no", "ip", "file", "host")
+    assert rows_of(got) == [
+        (1, "10.0.0.2", "2_20240101101010_b", "y:1"), (2, "10.0.0.2", "1_20240101101010_a", "x:1"), (3, "10.0.0.2", "1_20240101101010_a", None),
+    ]
