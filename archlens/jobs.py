@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from archlens.functions.time import utc_day
 from archlens.operators import assemble, correlate, extract
-from archlens.plans import catalogue, clients, importing, log_health, reports, sketches, transfers
+from archlens.plans import audit, caching, catalogue, clients, importing, log_health, reports, sketches, transfers
 from archlens.plans import facts as fact_plans
-from archlens.session import configure, scratch_path
+from archlens.session import configure, scratch_path, staged
 from archlens.sinks import search, tables
 from archlens.sources import structured_log
-from archlens.sources.log_tree import read_table, scan_log_tree, scan_log_tree_since
+from archlens.sources.log_tree import read_log_tree, read_table, scan_log_tree, scan_log_tree_since
 from archlens.streaming import alerts
 from archlens.streaming import importer as stream_importer
 
@@ -33,6 +33,15 @@ def _frags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.fragments(scan_log_tree(_lines(spark, tables_dir), distinct=False))
 
 
+def _staged_frags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fragments for plans that use them several times: the log text is read and parsed once.
+
+    The text stays only where it is still needed, on redirect lines.
+    """
+    frags = _frags(spark, tables_dir)
+    return staged(frags.withColumn("line", F.when(F.col("is_redirect"), F.col("line"))), "fragments")
+
+
 # Scans and request lines ------------------------------------------------------------
 
 
@@ -165,6 +174,32 @@ def import_logs_since(spark: SparkSession, tables_dir: str, since_s: int = DEFAU
     return tables.stored_facts(spark, target)
 
 
+def replace_stored_tables(spark: SparkSession, tables_dir: str, since_s: int = DEFAULT_CUTOFF_S) -> DataFrame:
+    """Start a store afresh: fill it from all log lines, delete it, and import only the files modified after
+    the cutoff; returns the stored rows.  The deleted store is the one that this run filled."""
+    target = scratch_path(spark, "import-replaced")
+    lines = _lines(spark, tables_dir)
+    importing.import_logs(spark, lines, target)
+    tables.remove_own_folder(spark, target)
+    importing.import_logs(spark, lines, target, listing=read_table(spark, tables_dir, "log_files"), since_s=since_s)
+    return tables.stored_facts(spark, target)
+
+
+def import_text_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Import a directory tree of text log files twice into fresh tables, the second time to no effect;
+    returns the stored downloads and uploads, and the rejected lines with their place in their file."""
+    configure(spark)
+    target = scratch_path(spark, "import-tree")
+    for _ in range(2):
+        importing.import_logs(spark, read_log_tree(spark, root), target)
+    return tables.stored_rows(spark, target)
+
+
+def import_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every request line of an import, counted per log file."""
+    return audit.import_audit(_staged_frags(spark, tables_dir))
+
+
 def export_search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search documents of both fact kinds, also written as bulk files below the checkpoint folder."""
     frags = _frags(spark, tables_dir)
@@ -277,6 +312,22 @@ def anomalous_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.anomalous_client_days(_accesses(spark, tables_dir))
 
 
+def cache_size_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads and bytes that caches of several sizes would have served."""
+    return caching.cache_size_curve(staged(_accesses(spark, tables_dir), "accesses"))
+
+
+def upload_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's sequence of uploads of the files that were archived more than once."""
+    return audit.upload_retry_chains(_staged_frags(spark, tables_dir))
+
+
+def host_redirect_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads that each server redirected to each other host, per day."""
+    frags = _staged_frags(spark, tables_dir)
+    return audit.host_redirect_matrix(extract.retrieve_requests(frags), audit.redirect_targets(frags))
+
+
 # Catalogue reports ------------------------------------------------------------------
 
 
@@ -330,6 +381,11 @@ def catalogue_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.catalogue_conflicts(_observations(spark, tables_dir))
 
 
+def observation_archive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether, and how late, the data of each catalogued observation reached the archive."""
+    return catalogue.observation_archive_status(_ingests(spark, tables_dir), _observations(spark, tables_dir))
+
+
 # Log health -------------------------------------------------------------------------
 
 
@@ -385,6 +441,11 @@ def transfer_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers.transfer_time_model(_transfers(spark, tables_dir))
 
 
+def transfer_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads far slower than usual for their host on that day."""
+    return transfers.transfer_rate_outliers(staged(_transfers(spark, tables_dir), "transfers"))
+
+
 def daily_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, the linear trend of daily bytes served over the whole period."""
     access = _accesses(spark, tables_dir)

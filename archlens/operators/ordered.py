@@ -53,3 +53,26 @@ def running_max(
     inside = Window.partitionBy(*by, "_chunk").orderBy(order).rangeBetween(Window.unboundedPreceding, end)
     local = F.max("_val").over(inside)
     return joined.withColumn(out, F.greatest(local, F.col("_carry"))).drop("_chunk", "_val", "_carry")
+
+
+def running_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], totals: dict[str, Column], chunk: Column
+) -> DataFrame:
+    """Add one column per entry of ``totals``: its values summed over the rows of the same ``by`` up to and
+    including this one.
+
+    ``order`` must put the rows of a key in one definite order, ``chunk`` must be
+    non-decreasing in it, and the ``by`` columns must not be NULL.  A total of ones
+    numbers the rows.  Without ``by`` columns only the per-chunk rows meet in one task.
+    """
+    by = list(by)
+    base = df.withColumns({"_chunk": chunk} | {f"_{name}": value for name, value in totals.items()})
+    per_chunk = base.groupBy(*by, "_chunk").agg(*[F.sum(f"_{name}").alias(name) for name in totals])
+    earlier = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(
+        *by, "_chunk", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_carry_{name}") for name in totals]
+    )
+    inside = Window.partitionBy(*by, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return base.join(carried, [*by, "_chunk"]).select(
+        *df.columns, *[(F.sum(f"_{name}").over(inside) + F.col(f"_carry_{name}")).alias(name) for name in totals]
+    )

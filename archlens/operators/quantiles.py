@@ -31,3 +31,16 @@ def nearest_rank(df: DataFrame, by: Sequence[str], value: str, percentiles: dict
     return ranked.groupBy(*by).agg(
         F.first("_n").alias("n"), *picks, F.max(value).alias("max_value")
     )
+
+
+def with_median(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``, the median of ``value`` within the row's ``by`` group (the mean of the middle two of an
+    even number), and ``n``, the group's number of rows.  Neither ``by`` nor ``value`` may be NULL."""
+    by = list(by)
+    counts = df.groupBy(*by, value).agg(F.count("*").alias("_c"))
+    group = Window.partitionBy(*by)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(*by, value, F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(group).alias("n"))
+    lower = F.min(F.when(F.col("_cum") * 2 >= F.col("n"), F.col(value)))
+    upper = F.min(F.when(F.col("_cum") * 2 > F.col("n"), F.col(value)))
+    return df.drop("n").join(ranked.groupBy(*by, "n").agg(((lower + upper) / 2).alias(out)), by)

@@ -164,3 +164,17 @@ def catalogue_conflicts(observations: DataFrame) -> DataFrame:
         F.count_distinct(normalised_code(F.col("project_code"))).alias("projects"),
     )
     return per_id.where(F.col("distinct_rows") > 1)
+
+
+def observation_archive_status(ingests: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per catalogued observation: archived files and bytes, first and last upload, and the delay in seconds
+    from the observation's start to its first upload (negative if that is logged before the start)."""
+    archived = ingests.groupBy("obs_id").agg(
+        F.count("*").alias("files"), F.sum("size").alias("bytes"),
+        F.min("ts").alias("first_archived"), F.max("ts").alias("last_archived"),
+    )
+    delay_us = F.unix_micros("first_archived") - F.unix_micros("obs_start")
+    return observation_attributes(observations).join(archived, "obs_id", "left").select(
+        "obs_id", "obs_start", F.coalesce("files", F.lit(0)).alias("files"), F.coalesce("bytes", F.lit(0)).alias("bytes"),
+        "first_archived", "last_archived", (delay_us / F.lit(1_000_000)).alias("delay_s"),
+    )

@@ -14,7 +14,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 # Views other statements may read, each listed after the views it reads itself.
 SHARED_VIEWS = [
-    "scanned_lines", "request_fragments", "retrieve_requests", "archive_requests", "archived_files", "accesses",
+    "scanned_lines", "request_fragments", "retrieve_requests", "archive_requests", "archived_files",
+    "data_replies", "reply_ips", "accesses",
     "client_daily_downloads", "ingests", "stored_facts", "timed_downloads", "error_counts_hourly",
 ]
 

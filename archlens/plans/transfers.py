@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from archlens.functions.time import utc_day
-from archlens.operators.quantiles import nearest_rank
+from archlens.operators.quantiles import nearest_rank, with_median
 
 MB = 1_000_000
 SLOW_MIN_SIZE = 100_000_000
@@ -53,6 +53,30 @@ def transfer_percentiles_by_host(stats: DataFrame) -> DataFrame:
     return ranks.select("day", "host", "n", "p50", "p95", F.col("max_value").alias("max_s"))
 
 
+def transfer_rate_outliers(stats: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Downloads far slower than usual for their host on that UTC day.
+
+    Rates differ by factors, so their logarithms are compared: ``z`` is the distance from
+    the median in units of the median absolute deviation, scaled by 0.6745 so that it reads
+    like standard deviations of a normal distribution.  Rows with ``z < -threshold`` are
+    returned.  A day whose rates are mostly equal has no deviation, and so no outliers.
+    """
+    c = F.col
+    rates = stats.where((c("size") > 0) & (c("seconds") > 0)).withColumn("rate", c("size") / F.lit(MB) / c("seconds"))
+    group = ["_day", "_host"]
+    logs = rates.withColumns(
+        {"_day": utc_day(c("ts")), "_host": F.coalesce("host", F.lit("")), "_log": F.ln("rate")}
+    )
+    centred = with_median(logs, group, "_log", "_usual").withColumn("_off", F.abs(c("_log") - c("_usual")))
+    scored = with_median(centred, group, "_off", "_mad").where(c("_mad") > 0).withColumn(
+        "z", F.lit(0.6745) * (c("_log") - c("_usual")) / c("_mad")
+    )
+    return scored.where(c("z") < -threshold).select(
+        "source_file", "thread", "ts", "file", "ip", "host", "size", "seconds", "rate",
+        F.exp("_usual").alias("usual_rate"), "n", "z",
+    )
+
+
 def transfer_time_model(stats: DataFrame) -> DataFrame:
     """Per host, the least-squares line ``seconds = intercept + slope * size_mb``.
 

@@ -65,6 +65,7 @@ def read_log_tree(spark: SparkSession, root: str, glob: str = "*.nglog", since_e
     df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
+        .option("lineSep", "\n")
         .text(root)
         .select(
             F.col("_metadata.file_path").alias("source_file"),

@@ -13,10 +13,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from archlens import jobs
 from archlens.plans import facts, importing
 from archlens.sinks import search, tables
 from archlens.sources import structured_log
-from archlens.sources.log_tree import read_log_tree, read_table
+from archlens.sources.log_tree import read_log_tree, read_table, scan_log_tree_since
 from helpers import lines_df, rows_of
 
 LOG = "gw/2024/01/01/gw-20240101.nglog"
@@ -166,3 +167,22 @@ def test_a_null_size_is_rejected(spark):
     record = '{"ts": "2024-01-01T00:00:00.000", "thread": "T-2", "kind": "archive_size", "size": null}'
     df = spark.createDataFrame([("s.jsonl", 1, record)], "source_file string, line_no long, record string")
     assert [r["reason"] for r in structured_log.structured_log_rejects(df).collect()] == ["bad_size"]
+
+
+def test_importing_a_tree_again_adds_no_rejects(spark, tmp_path):
+    root = Path(tmp_path) / "tree"
+    (root / "gw").mkdir(parents=True)
+    bad = _req("2024-01-01T00:00:00.000", 3, "no-observation")
+    text = [_req("2024-01-01T00:00:00.000", 1, "1_20240101000000_a"), _reply(1, 5), bad, "\r", bad]
+    (root / "gw" / "a b.nglog").write_bytes("\n".join(text).encode())
+    rows = jobs.import_text_tree(spark, str(root)).collect()
+    rejects = sorted((r["source_file"], r["line_no"], r["kind"], r["line"]) for r in rows if r["doc_type"] == "reject")
+    assert rejects == [("gw/a b.nglog", 3, "retrieve", bad), ("gw/a b.nglog", 5, "retrieve", bad)]
+    assert [(r["file"], r["size"]) for r in rows if r["doc_type"] == "access"] == [("1_20240101000000_a", 5)]
+
+
+def test_a_replaced_store_holds_the_second_import_alone(spark, small):
+    lines, listing = read_table(spark, small, "log_lines"), read_table(spark, small, "log_files")
+    recent = scan_log_tree_since(lines, listing, jobs.DEFAULT_CUTOFF_S)
+    assert rows_of(jobs.replace_stored_tables(spark, small)) == rows_of(facts.stored_facts(recent))
+    assert rows_of(jobs.replace_stored_tables(spark, small, since_s=4_000_000_000)) == []
