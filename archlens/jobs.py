@@ -202,9 +202,10 @@ def import_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search documents of both fact kinds, also written as bulk files below the checkpoint folder."""
-    frags = _frags(spark, tables_dir)
+    frags = _staged_frags(spark, tables_dir)
     summary = correlate.key_summary(frags)
-    docs = search.search_docs(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
+    found = search.search_docs(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
+    docs = staged(found, "search-docs")
     search.export_search_docs(docs, scratch_path(spark, "search-export"))
     return docs
 
@@ -216,13 +217,18 @@ def _accesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_plans.accesses(_lines(spark, tables_dir))
 
 
+def _staged_accesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads for reports that use them several times, computed once."""
+    return staged(_accesses(spark, tables_dir), "accesses")
+
+
 def _ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_plans.ingests(_lines(spark, tables_dir))
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows an import into empty tables stores, computed without writing them."""
-    return fact_plans.stored_facts(_lines(spark, tables_dir))
+    return fact_plans.stored_facts_from(_staged_frags(spark, tables_dir))
 
 
 def host_daily_served(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,14 +268,14 @@ def observation_access_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def never_downloaded_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived files nobody downloaded."""
-    lines = _lines(spark, tables_dir)
-    return reports.never_downloaded_ingests(fact_plans.ingests(lines), fact_plans.accesses(lines))
+    frags = _staged_frags(spark, tables_dir)
+    return reports.never_downloaded_ingests(correlate.ingests_from(frags), correlate.accesses_from(frags))
 
 
 def time_to_first_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from upload to first download per archived file."""
-    lines = _lines(spark, tables_dir)
-    return reports.time_to_first_access(fact_plans.ingests(lines), fact_plans.accesses(lines))
+    frags = _staged_frags(spark, tables_dir)
+    return reports.time_to_first_access(correlate.ingests_from(frags), correlate.accesses_from(frags))
 
 
 def daily_access_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +300,7 @@ def client_network_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_7day_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and trailing seven-day download volume."""
-    return reports.rolling_7day_volume(_accesses(spark, tables_dir))
+    return reports.rolling_7day_volume(_staged_accesses(spark, tables_dir))
 
 
 def cumulative_archive_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +310,7 @@ def cumulative_archive_growth(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client download sessions cut at thirty-minute gaps."""
-    return reports.client_sessions(_accesses(spark, tables_dir))
+    return reports.client_sessions(_staged_accesses(spark, tables_dir))
 
 
 def anomalous_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +320,7 @@ def anomalous_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cache_size_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloads and bytes that caches of several sizes would have served."""
-    return caching.cache_size_curve(staged(_accesses(spark, tables_dir), "accesses"))
+    return caching.cache_size_curve(_staged_accesses(spark, tables_dir))
 
 
 def upload_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +454,7 @@ def transfer_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, the linear trend of daily bytes served over the whole period."""
-    access = _accesses(spark, tables_dir)
+    access = _staged_accesses(spark, tables_dir)
     days = access.select(utc_day(F.col("ts")).alias("day"))
     first, last = days.select(F.min("day")).scalar(), days.select(F.max("day")).scalar()
     return transfers.daily_volume_trend(reports.host_daily_served(access), first, last)
@@ -469,7 +475,7 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients making at least one percent of all downloads."""
-    return sketches.heavy_hitter_clients(_accesses(spark, tables_dir))
+    return sketches.heavy_hitter_clients(_staged_accesses(spark, tables_dir))
 
 
 def approx_top_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -556,14 +562,14 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, threshold: int = 2
 
 def co_download_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-download families of observations (connected components)."""
-    return clients.co_download_components(_accesses(spark, tables_dir))
+    return clients.co_download_components(_staged_accesses(spark, tables_dir))
 
 
 def similar_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client pairs with largely the same downloaded observations."""
-    return clients.similar_clients(_accesses(spark, tables_dir))
+    return clients.similar_clients(_staged_accesses(spark, tables_dir))
 
 
 def client_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client addresses grouped into usage profiles."""
-    return clients.client_usage_clusters(_accesses(spark, tables_dir))
+    return clients.client_usage_clusters(_staged_accesses(spark, tables_dir))

@@ -15,6 +15,7 @@ from archlens.functions.time import utc_day
 from archlens.operators import correlate
 from archlens.operators.correlate import KEY
 from archlens.operators.ordered import running_max, running_totals
+from archlens.plans.facts import stored_facts_from
 
 # Host of the last web address that stands before the last thread name of a line.
 REDIRECT_TARGET_RE = r"(?s)^.*https?://(?=.*Thread-)([^/?\s]*)"
@@ -30,9 +31,8 @@ def import_audit(frags: DataFrame) -> DataFrame:
     """
     c = F.col
     summary = correlate.key_summary(frags)
-    facts = correlate.facts_from(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
     # An upload request names no file, so uploads are looked up without one.
-    stored = correlate.reduce_stored(facts).select(
+    stored = stored_facts_from(frags).select(
         "doc_type", *KEY, "ts", F.when(c("doc_type") == "access", c("file")).otherwise("").alias("file")
     ).distinct().withColumn("_stored", F.lit(True))
     download = F.struct(F.lit("access").alias("doc_type"), c("r_ok").alias("ok"), c("r_ts").alias("ts"), c("r_file").alias("file"))

@@ -37,19 +37,19 @@ def ingests(lines: DataFrame) -> DataFrame:
     return correlate.ingests_from(log_fragments(lines))
 
 
-def facts(lines: DataFrame) -> DataFrame:
-    """Downloads and uploads as one table (``doc_type``, ``day``), before the stored-key reduction.
+def stored_facts_from(frags: DataFrame) -> DataFrame:
+    """The rows an import into empty tables stores: one per ``(doc_type, ts, thread, file)``.
 
-    Both correlations share one key summary, which Spark computes once and reuses.
+    The fragments are used four times; pass staged ones to read and parse the logs only once.
     """
-    frags = log_fragments(lines)
     summary = correlate.key_summary(frags)
-    return correlate.facts_from(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
+    facts = correlate.facts_from(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
+    return correlate.reduce_stored(facts)
 
 
 def stored_facts(lines: DataFrame) -> DataFrame:
-    """The rows an import into empty tables stores: one per ``(doc_type, ts, thread, file)``."""
-    return correlate.reduce_stored(facts(lines))
+    """``stored_facts_from`` over the request fragments of ``lines``."""
+    return stored_facts_from(log_fragments(lines))
 
 
 def served_not_redirected(lines: DataFrame) -> DataFrame:
