@@ -8,8 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from archlens.operators import extract
-from archlens.plans import audit, caching
+from archlens.operators import assemble, extract
+from archlens.plans import audit, caching, sketches
 from helpers import lines_df
 
 ACCESSES = "ts timestamp, source_file string, thread string, file string, size bigint"
@@ -60,3 +60,37 @@ def test_redirect_target_is_the_last_address_before_the_thread(spark):
     lines = lines_df(spark, [("gw/a.nglog", i, start + text) for i, text in enumerate(texts.values())])
     targets = audit.redirect_targets(extract.fragments(lines)).collect()
     assert {r["thread"]: r["to_host"] for r in targets} == {"1]": "b:2", "2]": None, "3]": None, "4]": "a:1"}
+
+
+def test_requests_that_reuse_a_thread_are_kept_apart(spark):
+    file = "1300000001_20240101000000_a.fits"
+    texts = [
+        "Sending data back to requestor. Size: 1.",  # before any request: belongs to none
+        f"client_address=('10.0.0.1', 1) path=|RETRIEVE?file_id={file}|",
+        "Located suitable file for request - Host ID/IP: n1:7777/1.2.3.4",
+        "Located suitable file for request - Host ID/IP: n0:7777/1.2.3.4",
+        "Sending data back to requestor. Size: 10.",
+        "Sending data back to requestor. Size: 7.",
+        f"client_address=('10.0.0.2', 1) path=|RETRIEVE?file_id={file}| host=n9:7777",
+        "NGAMS_INFO_REDIRECT to http://n2:7777/",
+        "client_address=('10.0.0.3', 1) path=|QARCHIVE|",
+        "Archive Push/Pull. Size: 55",
+        f"Successfully handled Archive. URI: {file}",
+    ]
+    rows = [("gw/a.nglog", i, f"2024-01-01T00:00:00.000 [INFO] {text} [Thread-1]") for i, text in enumerate(texts, 1)]
+    got = assemble.assemble_requests(extract.fragments(lines_df(spark, rows + rows[4:5]))).orderBy("line_no").collect()
+    columns = ["line_no", "kind", "ip", "file", "host", "size", "redirected", "ok", "n_lines"]
+    assert [tuple(r[c] for c in columns) for r in got] == [
+        (2, "retrieve", "10.0.0.1", file, "n1:7777", 10, False, True, 5),
+        (7, "retrieve", "10.0.0.2", file, "n9:7777", None, True, False, 2),
+        (9, "archive", "10.0.0.3", file, None, 55, False, True, 3),
+    ]
+
+
+def test_estimated_clients_are_close_to_the_exact_number(spark):
+    rows = spark.range(20_000).selectExpr(
+        "timestamp_seconds(1704067200 + 86400 * (id % 2)) AS ts", "concat('10.0.', id % 5000) AS ip"
+    )
+    got = sketches.approx_distinct_clients_daily(rows).collect()
+    assert [r["downloads"] for r in got] == [10_000, 10_000]
+    assert all(abs(r["clients"] - 2500) <= 0.05 * 2500 for r in got)
