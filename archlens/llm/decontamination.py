@@ -2,11 +2,12 @@
 
 Items and documents are compared as lower-case words with single blanks between them, so
 formatting and punctuation do not hide a copy.  Items are cut into overlapping passages, which
-also finds an item that was copied in part.  If a passage of ``m`` characters occurs with at
-most ``k`` edits, it shares at least ``m - q + 1 - k * q`` of its q-grams with the text, all of
-them within ``k`` neighbouring diagonals (text position less passage position).  Shared q-grams
-are therefore counted in bands of ``2 k`` diagonals that overlap by half, and only bands that
-reach this number are aligned.
+also finds an item that was copied in part.  A passage of ``m`` characters is cut into ``m / q``
+pieces, and an edit changes one piece at most.  So if the passage occurs with at most ``k``
+edits, at least ``m / q - k`` pieces occur unchanged, all of them within ``k`` neighbouring
+diagonals (text position less passage position).  Unchanged pieces are therefore counted in
+bands of ``2 k`` diagonals that overlap by half.  A band that reaches this number is aligned if
+its text also has enough of the passage's 4-grams, of which an edit changes four at most.
 
 The benchmark goes to the tasks in blocks of bounded size, each a scan of the documents; an
 ordinary benchmark is one block.  Documents are never shuffled.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from archlens.llm.alignment import best_occurrence
+from archlens.llm.alignment import best_occurrence, positions
 from archlens.llm.storage import prepare
 from archlens.llm.text_arrays import NOT_ALNUM, TextSlice, slices, within
 
-Q = 12  # bytes of a q-gram
+Q = 8  # bytes of a piece; finds all passages with fewer edits than pieces
 SHORTEST = 50
 PASSAGE = 128
 #: Passages that one scan looks for, about 150 MB of index in a task.
@@ -51,11 +52,22 @@ def plain(piece: TextSlice) -> TextSlice:
 
 
 def grams(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the q-gram at each position but the last ``Q - 1``, from its first and last 8 bytes."""
-    if len(data) < Q:
-        return np.zeros(0, np.uint64)
-    eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    return eights[: len(data) - Q + 1] * np.uint64(0x9E3779B97F4A7C15) + eights[Q - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
+    """The ``Q`` bytes from each position on, as a number; the last ``Q - 1`` positions have none."""
+    return np.ndarray((max(len(data) - Q + 1, 0),), "<u8", np.ascontiguousarray(data), strides=(1,))
+
+
+def short_grams(data: np.ndarray) -> np.ndarray:
+    """A 12-bit hash of the 4 bytes from each position on."""
+    fours = np.ndarray((max(len(data) - 3, 0),), "<u4", np.ascontiguousarray(data), strides=(1,))
+    return (fours * np.uint32(0x9E3779B1)) >> np.uint32(20)
+
+
+@lru_cache(maxsize=10_000)
+def prepared(passage: bytes) -> tuple[np.ndarray, dict]:
+    """Which short grams a passage has, and the positions of its characters."""
+    has = np.zeros(1 << 12, bool)
+    has[short_grams(np.frombuffer(passage, np.uint8))] = True
+    return has, positions(passage)
 
 
 def hashed(codes: np.ndarray) -> np.ndarray:
@@ -64,13 +76,13 @@ def hashed(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Passages with their items and edit budgets, and where each q-gram occurs in them."""
+    """Passages with their items and edit budgets, and where each piece occurs in them."""
 
     texts: list[bytes]
     items: np.ndarray
     budgets: np.ndarray
     least_shared: np.ndarray
-    maybe: np.ndarray  # by hashed q-gram: whether any passage may have it
+    maybe: np.ndarray  # by hashed piece: whether any passage may have it
     codes: np.ndarray
     begins: np.ndarray  # of each code's occurrences in the two columns below
     passage: np.ndarray
@@ -81,15 +93,15 @@ def index_passages(passages: list[tuple[int, bytes]], edit_share: float) -> Pass
     texts = [t for _, t in passages]
     lengths = np.array([len(t) for t in texts])
     budgets = np.maximum((lengths * edit_share).astype(np.int64), 1)
-    counts = lengths - Q + 1
-    codes = np.concatenate([grams(np.frombuffer(t, np.uint8)) for t in texts])
+    counts = lengths // Q
+    codes = np.concatenate([grams(np.frombuffer(t, np.uint8))[::Q] for t in texts])
     order = np.argsort(codes, kind="stable")
     distinct, begins = np.unique(codes[order], return_index=True)
     maybe = np.zeros(1 << TABLE_BITS, bool)
     maybe[hashed(distinct)] = True
     return PassageIndex(
-        texts, np.array([i for i, _ in passages]), budgets, np.maximum(counts - budgets * Q, 1), maybe, distinct,
-        np.append(begins, len(codes)), np.repeat(np.arange(len(texts)), counts)[order], within(counts)[order],
+        texts, np.array([i for i, _ in passages]), budgets, np.maximum(counts - budgets, 1), maybe, distinct,
+        np.append(begins, len(codes)), np.repeat(np.arange(len(texts)), counts)[order], within(counts)[order] * Q,
     )
 
 
@@ -117,22 +129,24 @@ def occurrences(piece: TextSlice, index: PassageIndex) -> Iterator[tuple[int, in
     key = passage * bands + band
     keys, shared = np.unique(key, return_counts=True)
     # A band of 2 k diagonals is two neighbours of k; a cell is counted with the one before it.
-    joined = np.unique(np.concatenate([keys, keys + 1]))
-    total = np.zeros(len(joined), np.int64)
-    total[np.searchsorted(joined, keys)] += shared
-    total[np.searchsorted(joined, keys + 1)] += shared
+    before = np.searchsorted(keys, keys - 1)
+    total = shared + np.where(keys[before] == keys - 1, shared[before], 0) if len(keys) else shared
     nearest: dict[tuple[int, int], int] = {}
-    good = joined[total >= index.least_shared[np.minimum(joined // bands, len(index.texts) - 1)]]
+    short = short_grams(piece.data)
+    good = keys[total >= index.least_shared[keys // bands]]
     for k in good.tolist():
         which, b = divmod(k, bands)
         budget = int(index.budgets[which])
         low = (b - 2) * budget - PASSAGE  # the band's first diagonal
         pattern = index.texts[which]
+        has, where = prepared(pattern)
         # The stretch of text that the band covers may lie in several texts.
         texts = np.searchsorted(piece.offsets, [max(0, low - budget), low + len(pattern) + 3 * budget], "right") - 1
         for t in range(int(texts[0]), min(int(texts[1]), len(piece) - 1) + 1):
             begin, end = max(low - budget, int(piece.offsets[t])), min(low + len(pattern) + 3 * budget, int(piece.offsets[t + 1]))
-            if end - begin >= len(pattern) - budget and (hit := best_occurrence(pattern, piece.data[begin:end].tobytes(), budget)):
+            if end - begin < len(pattern) - budget or np.count_nonzero(has[short[begin : end - 3]]) < len(pattern) - 3 - 4 * budget:
+                continue
+            if hit := best_occurrence(pattern, piece.data[begin:end].tobytes(), budget, where):
                 nearest[t, which] = min(hit[0], nearest.get((t, which), budget))
     for (t, which), edits in nearest.items():
         yield t, int(index.items[which]), edits
@@ -157,7 +171,7 @@ def _found(column: pa.Array, index: PassageIndex) -> Iterator[tuple[int, int, in
             yield piece.first + text, item, edits
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """``doc_id, item_id, passages, edits`` for each document and item with a passage in common; ``edits`` of the nearest."""
     spark = prepare(docs.sparkSession)
     schema = "doc_id long, item_id long, passages long, edits long"
@@ -180,7 +194,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], schema)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which no benchmark passage is found."""
     spark = prepare(docs.sparkSession)
     for block in benchmark_blocks(benchmark, edit_share):

@@ -246,3 +246,21 @@ def test_wrapped_secrets(docs, empty):
     assert secrets_scan.listed({*secrets_scan.find(f"x {secret}, token: abc")}) == "assign:2:26"
     assert secrets_scan.secret_spans(docs).count() == docs.count()
     assert secrets_scan.secret_spans(empty).count() == 0
+
+
+def test_benchmark_items_with_replaced_words(spark):
+    """A copy is found up to the edit budget of a tenth, wherever the edits fall."""
+    draw = random.Random(5)
+    item = words(16, 12, "klmnopqrst")
+    item[7] = "replaced"
+    text, rest = " ".join(item)[:100].strip(), " ".join(words(60, 13))
+    texts = [text.replace("replaced", "otherone")]
+    for _ in range(40):
+        edited = [*text]
+        for i in draw.sample(range(len(text)), len(text) // 10):
+            edited[i] = "z"
+        texts.append("".join(edited))
+    made = spark.createDataFrame([(i, f"{rest} {t} {rest}") for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.benchmark_leaks(made, benchmark).collect()} == {*range(len(texts))}
+    assert decontamination.without_leaks(made, benchmark).count() == 0
