@@ -272,3 +272,16 @@ def test_pairs_with_other_texts_between(spark):
     texts = spark.createDataFrame([((1, 0), [5, 6, 1]), ((2, 0), [5, 7, 2]), ((3, 0), [5, 6, 3]), ((4, 0), [5, 6, 4])], f"ref {ref}, sketches array<long>")
     labels = spark.createDataFrame([((3, 0), (3, 0)), ((4, 0), (3, 0))], f"v {ref}, label {ref}")
     assert {(r.a[0], r.b[0]) for r in near_dedup._pairs_apart(texts, labels).collect()} == {(1, 3), (1, 4)}
+
+
+def test_near_copies_just_above_the_limit(spark):
+    """Pairs with 18 % replaced words, alone and in a template that all texts share, are all found."""
+    draw, template, texts = random.Random(8), words(180, 20), []
+    for i in range(120):
+        own = words(300, 100 + i) if i % 2 else template + words(120, 100 + i)
+        copy = [*own]
+        for k in draw.sample(range(300), 54):
+            copy[k] = f"new{i}x{k}"
+        texts += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(copy))]
+    found = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 2 for i in range(240)}
