@@ -1,13 +1,14 @@
 """Secrets in texts, also where they are wrapped in encodings.
 
 The text is the first layer on a worklist.  Each layer is searched for secrets and then
-unwrapped: URL escapes, Unicode escapes, base64, and compressed data in base64 give new layers,
-until no layer gives another.  A layer seen before is not searched again, so data that
+unwrapped: URL escapes, Unicode escapes, base64 (also over several lines) and compressed data give
+new layers, until no layer gives another.  Binary data is a layer with a character per byte.  A layer seen before is not searched again, so data that
 decodes to itself ends.  Each character of a layer knows the stretch of the original text that
 it comes from, hence all spans refer to the text as it is.
 
 Defined cases: a null text is empty.  Repeated rows are searched alike.  Compressed data is
-read up to ``LARGEST`` characters per layer, so that a small text cannot fill the memory.
+read to its end, in layers of ``LARGEST`` bytes that overlap by ``OVERLAP``, so that a small text
+cannot fill the memory.  Of damaged data, what comes before the damage is read.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from archlens.llm.storage import prepare
 
 LARGEST = 1 << 26
+OVERLAP = 1 << 20
 
 #: Kinds of secrets in the order in which equal places are listed, with the least length of the given group.
 KINDS = [
@@ -41,6 +43,11 @@ ASSIGNED = ("passw", "secret", "token", "api")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+BASE64_LINES = re.compile(r"(?:[A-Za-z0-9+/_-]{16,}\r?\n[ \t]*)+[A-Za-z0-9+/_-]+")
+#: Where compressed data may begin; the short mark of zlib counts only with binary data after it.
+COMPRESSED = re.compile(r"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda](?=[\x00-\xff]{0,16}?[\x00-\x08\x0e-\x1f\x7f-\xff])")
+BYTES = re.compile(r"[\x00-\xff]*")
+OPENERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor, b"x": zlib.decompressobj}
 STANDARD = str.maketrans("-_", "+/")
 #: Control characters that text does not have.
 BINARY = re.compile(r"[\x00-\x08\x0e-\x1a\x1c-\x1f\x7f-\x9f�]")
@@ -82,6 +89,11 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(text) + layer.text[at:], [*begins, *layer.begins[at:]], [*ends, *layer.ends[at:]])
 
 
+def _url_bytes(m: re.Match) -> Iterator[tuple[str, int, int]]:
+    for at, byte in enumerate(bytes.fromhex(m[0].replace("%", ""))):
+        yield chr(byte), 3 * at, 3 * at + 3
+
+
 def _url_characters(m: re.Match) -> Iterator[tuple[str, int, int]]:
     data = bytes.fromhex(m[0].replace("%", ""))
     try:
@@ -99,17 +111,40 @@ def _unicode_character(m: re.Match) -> Iterator[tuple[str, int, int]]:
     yield chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�", 0, len(m[0])
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """What compressed data holds, or None if it is not compressed."""
-    openers = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
-    openers |= {bytes([0x78, level]): zlib.decompressobj for level in (0x01, 0x5E, 0x9C, 0xDA)}
-    for magic, opener in openers.items():
-        if data.startswith(magic):
+def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """What compressed data holds, in overlapping pieces, each with the number of bytes not yet read; members may follow each other."""
+    held = b""
+    while opener := next((o for magic, o in OPENERS.items() if data.startswith(magic)), None):
+        stream = opener()
+        while not stream.eof:
             try:
-                return opener().decompress(data, LARGEST) or None
+                out = stream.decompress(data, LARGEST - len(held))
             except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                return None
-    return None
+                out = b""
+            if not out and not stream.eof:  # damaged, or cut off
+                if held:
+                    yield held, 0
+                return
+            data = getattr(stream, "unconsumed_tail", b"")
+            held += out
+            if len(held) >= LARGEST:
+                yield held, len(data)
+                held = held[-OVERLAP:]
+        data = stream.unused_data
+    if held:
+        yield held, len(data)
+
+
+def _inflated_layers(layer: Layer) -> Iterator[Layer]:
+    at = 0
+    while m := COMPRESSED.search(layer.text, at):
+        data = BYTES.match(layer.text, m.start())[0].encode("latin-1")
+        at = m.start() + 1
+        if last := deque(_inflated(data), maxlen=1):
+            at = m.start() + len(data) - last[0][1]
+            for piece, _ in _inflated(data):
+                text = _readable(piece) or piece.decode("latin-1")
+                yield Layer(text, [layer.begins[m.start()]] * len(text), [layer.ends[at - 1]] * len(text))
 
 
 def _readable(data: bytes) -> str | None:
@@ -120,38 +155,54 @@ def _readable(data: bytes) -> str | None:
     return None if BINARY.search(text) else text
 
 
+def _decoded(layer: Layer, at: Sequence[int]) -> Iterator[Layer]:
+    """What the base64 characters at the given places of a layer hold, if it is text or has compressed data."""
+    at = at[: len(at) - (len(at) % 4 == 1)]
+    data = base64.b64decode("".join([layer.text[i] for i in at]).translate(STANDARD) + "=" * (-len(at) % 4))
+    if (text := _readable(data)) is not None:
+        places, n = [], 0
+        for c in text:
+            width = len(c.encode())
+            places.append((layer.begins[at[n * 4 // 3]], layer.ends[at[min(-(-(n + width) * 4 // 3), len(at)) - 1]]))
+            n += width
+        yield Layer(text, [a for a, _ in places], [b for _, b in places])
+    elif COMPRESSED.search(text := data.decode("latin-1")):
+        yield Layer(text, [layer.begins[at[0]]] * len(text), [layer.ends[at[-1]]] * len(text))
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     for m in BASE64.finditer(layer.text):
-        run = m[0][: len(m[0]) - (len(m[0]) % 4 == 1)]
-        data = base64.b64decode(run.translate(STANDARD) + "=" * (-len(run) % 4))
-        begins, ends = layer.begins[m.start() : m.end()], layer.ends[m.start() : m.end()]
-        if (inflated := _inflated(data)) is not None:
-            text = _readable(inflated) or inflated.decode("latin-1")
-            yield Layer(text, [begins[0]] * len(text), [ends[-1]] * len(text))
-        elif (text := _readable(data)) is not None:
-            places, at = [], 0
-            for c in text:
-                n = len(c.encode())
-                places.append((begins[at * 4 // 3], ends[min(-(-(at + n) * 4 // 3), len(run)) - 1]))
-                at += n
-            yield Layer(text, [a for a, _ in places], [b for _, b in places])
+        yield from _decoded(layer, range(m.start(), m.end()))
+    for m in BASE64_LINES.finditer(layer.text):
+        # The last line may be ordinary text that follows.
+        for end in (m.end(), m.start() + m[0].rindex("\n")):
+            yield from _decoded(layer, [i for i in range(m.start(), end) if not layer.text[i].isspace()])
+
+
+def _layers_under(layer: Layer) -> Iterator[Layer]:
+    for pattern, decode in ((URL_ESCAPES, _url_characters), (URL_ESCAPES, _url_bytes), (UNICODE_ESCAPE, _unicode_character)):
+        under = _rewritten(layer, pattern, decode)
+        if under is not None and (decode is not _url_bytes or COMPRESSED.search(under.text)):
+            yield under
+    yield from _base64_layers(layer)
+    yield from _inflated_layers(layer)
 
 
 def find_wrapped(text: str) -> set[tuple[int, int, int]]:
     """``(start, kind, end)`` of all secrets, with those in the layers under the text."""
     found: set[tuple[int, int, int]] = set()
-    worklist, seen = deque([Layer(text, range(len(text)), range(1, len(text) + 1))]), set()
+    # Layers are made when it is their turn, so only those above the current one are held.
+    worklist, seen = [iter([Layer(text, range(len(text)), range(1, len(text) + 1))])], set()
     while worklist:
-        layer = worklist.popleft()
+        if (layer := next(worklist[-1], None)) is None:
+            worklist.pop()
+            continue
         mark = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), *layer.begins[:1], *layer.ends[-1:]
         if mark in seen:
             continue
         seen.add(mark)
         found.update((layer.begins[a], kind, layer.ends[b - 1]) for a, kind, b in find(layer.text))
-        for pattern, decode in ((URL_ESCAPES, _url_characters), (UNICODE_ESCAPE, _unicode_character)):
-            if (under := _rewritten(layer, pattern, decode)) is not None:
-                worklist.append(under)
-        worklist.extend(_base64_layers(layer))
+        worklist.append(_layers_under(layer))
     return found
 
 

@@ -285,3 +285,20 @@ def test_near_copies_just_above_the_limit(spark):
         texts += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(copy))]
     found = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert found == {i: i - i % 2 for i in range(240)}
+
+
+def test_secrets_under_compression(monkeypatch):
+    secret = b"password=madeup4thistest"  # made up for the test
+    noise = random.Random(4).randbytes(300)
+    packed = gzip.compress(secret)
+    long = base64.encodebytes(gzip.compress(noise.hex("-").encode() + b" " + secret)).decode()
+    wraps = [
+        base64.b64encode(gzip.compress(packed)).decode(), urllib.parse.quote(packed, safe=""), "".join(f"\\x{b:02x}" for b in packed),
+        long.strip(), base64.b64encode(gzip.compress(b"first member") + packed).decode(), base64.b64encode(zlib.compress(packed)).decode(),
+    ]
+    for wrap in wraps:
+        spans = secrets_scan.find_wrapped(f"see {wrap} end")
+        assert any(kind == 0 and 4 <= a < b <= 4 + len(wrap) for a, kind, b in spans), wrap
+    monkeypatch.setattr(secrets_scan, "LARGEST", 1000)
+    monkeypatch.setattr(secrets_scan, "OVERLAP", 100)
+    assert secrets_scan.find_wrapped(base64.b64encode(gzip.compress(b". " * 5000 + secret)).decode())
