@@ -3,7 +3,8 @@
 Public subword tokenizers never join what stands before a run of blanks with what follows
 it.  So a text can be cut before each such run, and each distinct piece encoded once.  New
 pieces are encoded many at a time, as one text with a mark between them.  Where a cut is not
-known to be safe, the whole text is encoded in one go.
+known to be safe, the whole text is encoded in one go, and so is a text with the name of an
+added token, which the tokenizer gives an id of its own.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(names) or r"(?!)", re.I)  # whatever the case, since texts may be normalized
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.mark = self._ids(f" {MARK}")
         self.known: dict[str, bytes] = {}
@@ -58,13 +60,14 @@ class TextEncoder:
         return self.encode_all([text])[0]
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        cut = [PIECE.findall(t) for t in texts]
+        whole = [self.added.search(t) is not None for t in texts]
+        cut = [[] if w else PIECE.findall(t) for t, w in zip(texts, whole, strict=True)]
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
         if unseen := [p for p in {p for pieces in cut for p in pieces} if p not in known and SAFE.fullmatch(p)]:
             self._learn(unseen)
-        return [self._joined(text, pieces) for text, pieces in zip(texts, cut, strict=True)]
+        return [self._ids(t).tobytes() if w else self._joined(t, pieces) for t, w, pieces in zip(texts, whole, cut, strict=True)]
 
     def _joined(self, text: str, pieces: list[str]) -> bytes:
         if not pieces:

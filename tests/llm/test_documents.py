@@ -302,3 +302,17 @@ def test_secrets_under_compression(monkeypatch):
     monkeypatch.setattr(secrets_scan, "LARGEST", 1000)
     monkeypatch.setattr(secrets_scan, "OVERLAP", 100)
     assert secrets_scan.find_wrapped(base64.b64encode(gzip.compress(b". " * 5000 + secret)).decode())
+
+
+def test_names_of_added_tokens(tokenizers):
+    """A text with such a name has the same ids as in a plain library call."""
+    from tokenizers import Tokenizer
+
+    from archlens.llm.tokens import TextEncoder
+
+    for name in ("byte_bpe_50k", "word_bpe_49k"):
+        path = f"{tokenizers}/{name}.json"
+        plain, encoder = Tokenizer.from_file(path), TextEncoder(path)
+        for token in plain.get_added_tokens_decoder().values():
+            for text in (token.content, f"one {token.content} two", f"one{token.content}two three"):
+                assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
