@@ -14,8 +14,9 @@ within one edit agree in their first or their last half, hence only lines that s
 with another give deletions, and those in the other half alone.
 
 Defined cases: the earliest line is that of the document with the smallest id, and in it the
-first; documents without an id come last.  Lines shorter than ``SHORTEST`` characters stay, and
-so does a null text, which has no lines.  Rows that repeat id and text count as one document
+first; documents without an id come last.  Lines shorter than ``SHORTEST`` characters go only if
+they equal an earlier line, since one edit may change their meaning.  Empty lines stay, and so
+does a null text, which has no lines.  Rows that repeat id and text count as one document
 and are shortened alike.
 """
 
@@ -41,8 +42,9 @@ def _place() -> Column:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """``place, h1, h2, halves`` of each line that takes part: a 128-bit hash, and those of its first and last halves.
+    """``place, h1, h2, halves`` of each line that is not empty: a 128-bit hash, and those of its first and last halves.
 
+    Short lines have no halves, as they are only compared whole.
     A partner may be one character longer, so a line of even length has two sizes of half.
     """
 
@@ -59,18 +61,19 @@ def _lines(rows: DataFrame) -> DataFrame:
                 of = np.searchsorted(before, begins, "right") - 1
                 until = np.minimum(until, before[of + 1])
                 line = within(np.bincount(of, minlength=len(piece)))
-                long = np.flatnonzero(until - begins >= SHORTEST)
-                begins, until, of, line = begins[long], until[long], of[long], line[long]
+                some = np.flatnonzero(until > begins)
+                begins, until, of, line = begins[some], until[some], of[some], line[some]
                 values, n = mix(characters.astype(np.uint64) + np.uint64(1)), until - begins
                 halves = []
                 for half in ((n - 1) // 2, n // 2):
                     halves += [run_hashes(values, begins, begins + half), ~run_hashes(values, until - half, until)]
                 rows = pa.array(piece.first + of)
-                keys = np.stack(halves, axis=1).view(np.int64)
+                long = n >= SHORTEST
+                keys = np.stack(halves, axis=1).view(np.int64)[long]
                 yield pa.record_batch({
                     "doc_order": batch.column("doc_order").take(rows), "text_hash": batch.column("text_hash").take(rows), "line": pa.array(line, pa.int32()),
                     "h1": run_hashes(values, begins, until).view(np.int64), "h2": run_hashes(values, begins, until, SECOND_BASE).view(np.int64),
-                    "halves": pa.ListArray.from_arrays(pa.array(np.arange(len(long) + 1) * 4, pa.int32()), pa.array(keys.ravel())),
+                    "halves": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long)) * 4, pa.int32()), pa.array(keys.ravel())),
                 })
 
     found = rows.mapInArrow(scan, "doc_order long, text_hash long, line int, h1 long, h2 long, halves array<long>")

@@ -151,8 +151,8 @@ def test_repeated_lines(spark, empty):
     for i, text in texts:
         want[i] = []
         for k, line in enumerate(text.split("\n") if text is not None else []):
-            if len(line) >= line_dedup.SHORTEST:
-                if any(plain_distance(line, s) <= 1 for s in seen):
+            if line:
+                if any(line == s or min(len(line), len(s)) >= line_dedup.SHORTEST and plain_distance(line, s) <= 1 for s in seen):
                     want[i].append(k)
                 seen.append(line)
     found = line_dedup.line_statistics(spark.createDataFrame(texts, "doc_id long, text string")).collect()
