@@ -269,7 +269,7 @@ def test_benchmark_items_with_replaced_words(spark):
 def test_pairs_with_other_texts_between(spark):
     """All pairs that agree on two sketches are compared, unless they are in one group already."""
     ref = "struct<doc_order:long,text_hash:long>"
-    texts = spark.createDataFrame([((1, 0), [5, 6, 1]), ((2, 0), [5, 7, 2]), ((3, 0), [5, 6, 3]), ((4, 0), [5, 6, 4])], f"ref {ref}, sketches array<long>")
+    texts = prepare(spark).createDataFrame([((1, 0), [5, 6, 1]), ((2, 0), [5, 7, 2]), ((3, 0), [5, 6, 3]), ((4, 0), [5, 6, 4])], f"ref {ref}, sketches array<long>")
     labels = spark.createDataFrame([((3, 0), (3, 0)), ((4, 0), (3, 0))], f"v {ref}, label {ref}")
     assert {(r.a[0], r.b[0]) for r in near_dedup._pairs_apart(texts, labels).collect()} == {(1, 3), (1, 4)}
 
