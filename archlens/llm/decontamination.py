@@ -13,7 +13,8 @@ The benchmark goes to the tasks in blocks of bounded size, each a scan of the do
 ordinary benchmark is one block.  Documents are never shuffled.
 
 Defined cases: null texts have no words.  An item with fewer than ``SHORTEST`` characters is
-not looked for, since ordinary text has it by chance.  Repeated rows are found alike.
+found only where its words follow one another unchanged, since ordinary text has similar ones by
+chance.  Items without words are never found.  Repeated rows are found alike.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from archlens.llm.alignment import best_occurrence, positions
 from archlens.llm.storage import prepare
-from archlens.llm.text_arrays import NOT_ALNUM, TextSlice, slices, within
+from archlens.llm.text_arrays import BLANKS, NOT_ALNUM, TextSlice, run_hashes, slices, within, word_hashes, words
 
 Q = 8  # bytes of a piece; finds all passages with fewer edits than pieces
 SHORTEST = 50
@@ -87,34 +88,67 @@ class PassageIndex:
     begins: np.ndarray  # of each code's occurrences in the two columns below
     passage: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of short items, and the items
+
+
+def index_short(items: list[tuple[int, bytes]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    texts = [t for _, t in items]
+    joined = TextSlice(0, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    found = words(joined, BLANKS)
+    hashes = run_hashes(word_hashes(joined, found), found.firsts[:-1], found.firsts[1:])
+    counts, ids, order = np.diff(found.firsts), np.array([i for i, _ in items], np.int64), np.argsort(hashes)
+    return {n: (hashes[of], ids[of]) for n in set(counts.tolist()) for of in [order[counts[order] == n]]}
 
 
 def index_passages(passages: list[tuple[int, bytes]], edit_share: float) -> PassageIndex:
+    short = index_short([p for p in passages if len(p[1]) < SHORTEST])
+    passages = [p for p in passages if len(p[1]) >= SHORTEST]
     texts = [t for _, t in passages]
-    lengths = np.array([len(t) for t in texts])
+    lengths = np.array([len(t) for t in texts], np.int64)
     budgets = np.maximum((lengths * edit_share).astype(np.int64), 1)
     counts = lengths // Q
-    codes = np.concatenate([grams(np.frombuffer(t, np.uint8))[::Q] for t in texts])
+    codes = np.concatenate([np.zeros(0, np.uint64), *(grams(np.frombuffer(t, np.uint8))[::Q] for t in texts)])
     order = np.argsort(codes, kind="stable")
     distinct, begins = np.unique(codes[order], return_index=True)
     maybe = np.zeros(1 << TABLE_BITS, bool)
     maybe[hashed(distinct)] = True
     return PassageIndex(
-        texts, np.array([i for i, _ in passages]), budgets, np.maximum(counts - budgets, 1), maybe, distinct,
-        np.append(begins, len(codes)), np.repeat(np.arange(len(texts)), counts)[order], within(counts)[order] * Q,
+        texts, np.array([i for i, _ in passages], np.int64), budgets, np.maximum(counts - budgets, 1), maybe, distinct,
+        np.append(begins, len(codes)), np.repeat(np.arange(len(texts)), counts)[order], within(counts)[order] * Q, short,
     )
 
 
 def passages_of(item: int, text: bytes) -> list[tuple[int, bytes]]:
     """An item's passages of ``PASSAGE`` characters, each half a passage after the last; the last one ends the item."""
-    if len(text) < SHORTEST:
+    if not text:
         return []
     starts = {*range(0, max(1, len(text) - PASSAGE), PASSAGE // 2), max(0, len(text) - PASSAGE)}
     return [(item, text[i : i + PASSAGE]) for i in sorted(starts)]
 
 
+def short_occurrences(piece: TextSlice, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
+    """``(text, item, 0)`` for each short item whose words a text has in a row."""
+    if not index.short:
+        return
+    found = words(piece, BLANKS)
+    values = word_hashes(piece, found)
+    of = np.repeat(np.arange(len(piece)), np.diff(found.firsts))
+    for n, (hashes, items) in index.short.items():
+        starts = np.arange(max(len(values) - n + 1, 0))
+        starts = starts[of[starts] == of[starts + n - 1]]
+        runs = run_hashes(values, starts, starts + n)
+        low = np.searchsorted(hashes, runs)
+        hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs)
+        counts = np.searchsorted(hashes, runs[hit], "right") - low[hit]
+        entry = np.repeat(low[hit], counts) + within(counts)
+        pairs = np.unique(np.stack([np.repeat(of[starts[hit]], counts), items[entry]]), axis=1)
+        for text, item in pairs.T.tolist():
+            yield text, item, 0
+
+
 def occurrences(piece: TextSlice, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
     """``(text, item, edits)`` for each passage found in a slice of plain texts."""
+    yield from short_occurrences(piece, index)
     codes = grams(piece.data)
     at = np.flatnonzero(index.maybe[hashed(codes)])
     found = np.minimum(np.searchsorted(index.codes, codes[at]), len(index.codes) - 1)

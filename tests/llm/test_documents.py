@@ -266,6 +266,16 @@ def test_benchmark_items_with_replaced_words(spark):
     assert decontamination.without_leaks(made, benchmark).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    """Short items are found as whole words in a row, within one text."""
+    texts = ["So: what is 7 x 8? 56", "what is 7 x 80", "what is 7", "x 8", "somewhat is 7 x 8", "WHAT is 7 x 8", None, ""]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "what is 7 x 8"), (3, "?!"), (4, "x 80")], "item_id long, text string")
+    found = decontamination.benchmark_leaks(made, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.passages, r.edits) for r in found) == [(0, 1, 1, 0), (0, 2, 1, 0), (1, 4, 1, 0), (5, 1, 1, 0), (5, 2, 1, 0)]
+    assert {r.doc_id for r in decontamination.without_leaks(made, benchmark).collect()} == {2, 3, 4, 6, 7}
+
+
 def test_pairs_with_other_texts_between(spark):
     """All pairs that agree on two sketches are compared, unless they are in one group already."""
     ref = "struct<doc_order:long,text_hash:long>"
