@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from archlens.llm.decontamination import benchmark_leaks
 from archlens.llm.exact_dedup import exact_copies
+from archlens.llm.html_text import page_texts
 from archlens.llm.language_id import identify_languages
 from archlens.llm.line_dedup import line_statistics
 from archlens.llm.near_dedup import near_copies
 from archlens.llm.packing import pack
 from archlens.llm.secrets_scan import secret_spans
+from archlens.llm.source_audit import source_divergence
 from archlens.llm.substring_dedup import repeated_passages
 from archlens.llm.token_records import recorded_tokens
 from archlens.llm.warc import archived_pages
@@ -85,3 +87,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 50 words that an earlier document has, and a digest of the rest."""
     return repeated_passages(table(spark, tables_dir, "documents"))[0]
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, forms and reader comments."""
+    return page_texts(table(spark, tables_dir, "pages"))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words each stands out."""
+    return source_divergence(table(spark, tables_dir, "documents"))
