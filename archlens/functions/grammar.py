@@ -38,8 +38,10 @@ LOCATED_TAG = "Host ID/IP: "
 # Field patterns.
 TS_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}"
 IPV4_SHAPE_RE = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
-FILE_RE = r"\d+_\d+[^|]+"
-CLIENT_IP_RE = rf"^.*client_address=\('({IPV4_SHAPE_RE})"
+HOST_FIELD_RE = r"host=(\S+)"
+FILE_FIELD_RE = r"file_id=(\d+_\d+[^|]+)"
+CLIENT_FIELD_RE = rf"client_address=\('({IPV4_SHAPE_RE})"
+CLIENT_IP_RE = rf"^.*{CLIENT_FIELD_RE}"
 SIZE_RE = r"^.*[sS]ize:\s(\d+)"
 ARCHIVED_FILE_RE = r"^.*URI:\s(\d+_\d+\S+)"
 REPLY_IP_RE = r"^.*HTTP reply sent to: \('([^']+)"
@@ -75,25 +77,14 @@ def line_level(line: Column) -> Column:
     return F.when(line_instant(line).isNotNull() & line.rlike(LEVEL_RE), level)
 
 
-def last_field(text: Column, label: str, value: str) -> tuple[Column, Column]:
-    """The last place in ``text`` where ``label`` stands before a ``value``: the value, and the text before the
-    label; both are empty if there is none."""
-    return F.regexp_extract(text, f"^.*{label}({value})", 1), F.regexp_extract(text, f"^(.*){label}{value}", 1)
+def before_last(text: Column, field: str) -> Column:
+    """The text before the last match of ``field``; empty if there is none."""
+    return F.regexp_extract(text, f"^(.*){field}", 1)
 
 
-def download_request(before_thread: Column) -> Column:
-    """Time, client address, file and host of a download request as an array, or NULL if one but the host is missing.
-
-    The fields come in this order, so each is searched for in the text before the next one,
-    from the last to the first.  A host that stands before the file is not the request's.
-    """
-    host, before_host = last_field(before_thread, "host=", r"\S+")
-    named, before_named = last_field(before_host, "file_id=", FILE_RE)
-    unnamed, before_unnamed = last_field(before_thread, "file_id=", FILE_RE)
-    has_host = named != ""
-    client, before_client = last_field(F.when(has_host, before_named).otherwise(before_unnamed), r"client_address=\('", IPV4_SHAPE_RE)
-    stamp = F.regexp_extract(before_client, f"^{TS_RE}", 0)
-    return F.when(stamp != "", F.array(stamp, client, F.when(has_host, named).otherwise(unnamed), F.when(has_host, host)))
+def field_after(text: Column, before: Column, field: str) -> Column:
+    """Group 1 of ``field``, which stands in ``text`` right after ``before``."""
+    return F.regexp_extract(F.substr(text, F.length(before) + 1), f"^{field}", 1)
 
 
 def last_group(text: Column, pattern: str) -> Column:

@@ -15,10 +15,13 @@ from the JSON record import) and return DataFrames; nothing is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from archlens.functions.grammar import obs_id_of, obs_ts_of
+from archlens.functions.grammar import MARKERS, obs_id_of, obs_ts_of
 from archlens.functions.time import utc_day
 from archlens.operators.dedup import keep_first
 
@@ -39,9 +42,11 @@ def key_summary(frags: DataFrame) -> DataFrame:
     ``redirected`` any redirect line, ``upload_size`` largest archive size, ``reply_ip``
     smallest reply address, ``has_archived`` any parsed archive-ok line, ``first_upload``
     the earliest upload request as ``struct(ts, ip)`` (a logged address preferred on equal
-    times).  All aggregates are idempotent, so repeated rows of a line change nothing.
+    times).  All aggregates are idempotent, so repeated rows of a line change nothing.  Lines that
+    are download requests and nothing else add no value, and keys that have only these get no row.
     """
     c = F.col
+    frags = frags.where(reduce(or_, [c(f"is_{kind}") for kind in MARKERS if kind != "retrieve"]))
     first_upload = F.when(
         c("is_archive") & c("a_ts").isNotNull(),
         F.struct(c("a_ts").alias("ts"), c("a_ip").isNull().alias("_no_ip"), c("a_ip").alias("ip")),

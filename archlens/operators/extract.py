@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from archlens.functions.grammar import (
     ARCHIVED_FILE_RE,
+    CLIENT_FIELD_RE,
     CLIENT_IP_RE,
+    FILE_FIELD_RE,
+    HOST_FIELD_RE,
     INFO_TAG,
     LOCATED_TAG,
     MARKERS,
@@ -27,8 +30,10 @@ from archlens.functions.grammar import (
     THREAD_TAG,
     TRANSFER_RE,
     TRANSFER_TAG,
+    TS_RE,
+    before_last,
     before_last_thread,
-    download_request,
+    field_after,
     last_group,
     line_instant,
     located_host,
@@ -79,9 +84,13 @@ def fragments(lines: DataFrame, distinct: bool = False) -> DataFrame:
     rl = request_lines(lines, distinct=distinct, keep_line=True)
     line = F.col("line")
     before = before_last_thread(line)
-    parsed = rl.select(
-        "*",
-        F.when(_flag("retrieve"), download_request(before)).alias("_r"),
+    return _with_download_request(rl).select(
+        *rl.columns,
+        "r_ts",
+        "r_ip",
+        "r_file",
+        "r_host",
+        "r_ok",
         F.when(_flag("archive"), line_instant(line)).alias("a_ts"),
         F.when(_flag("archive"), last_group(before, CLIENT_IP_RE)).alias("a_ip"),
         (_flag("located") & before.contains(LOCATED_TAG)).alias("loc_present"),
@@ -89,24 +98,34 @@ def fragments(lines: DataFrame, distinct: bool = False) -> DataFrame:
         F.when(_flag("data_reply") | _flag("archive_size"), to_long(F.regexp_extract(before, SIZE_RE, 1))).alias("size"),
         F.when(_flag("archive_ok"), last_group(before, ARCHIVED_FILE_RE)).alias("af_file"),
         F.when(_flag("http_reply"), last_group(before, REPLY_IP_RE)).alias("reply_ip"),
+    ).withColumn("af_ok", F.col("af_file").isNotNull() & obs_id_of(F.col("af_file")).isNotNull())
+
+
+def _with_download_request(rl: DataFrame) -> DataFrame:
+    """Time, client address, file and host of download requests, as ``r_ts, r_ip, r_file, r_host``, and ``r_ok``.
+
+    The fields come in this order, so each is searched for in the text before the next one,
+    from the last to the first.  A host that stands before the file is not the request's.  Every
+    step is a column that later steps use, and the results leave through ``inline``: Spark would
+    otherwise copy the steps into each other, and into filters on the results.
+    """
+    text = F.when(_flag("retrieve"), before_last_thread(F.col("line")))
+    steps = rl.withColumn("_text", text).withColumn("_before_host", before_last(F.col("_text"), HOST_FIELD_RE))
+    has_host = F.col("_before_host").rlike(FILE_FIELD_RE)
+    steps = steps.withColumn("_has_host", has_host).withColumn("_named", F.when(F.col("_has_host"), F.col("_before_host")).otherwise(F.col("_text")))
+    steps = steps.withColumn("_before_file", before_last(F.col("_named"), FILE_FIELD_RE))
+    steps = steps.withColumn("_before_client", before_last(F.col("_before_file"), CLIENT_FIELD_RE))
+    parsed = steps.select(
+        *rl.columns,
+        F.when(F.col("_before_client").rlike(f"^{TS_RE}"), utc_instant(F.left("_before_client", F.lit(23)))).alias("_ts"),
+        field_after(F.col("_before_file"), F.col("_before_client"), CLIENT_FIELD_RE).alias("_ip"),
+        field_after(F.col("_named"), F.col("_before_file"), FILE_FIELD_RE).alias("_file"),
+        F.when(F.col("_has_host"), field_after(F.col("_text"), F.col("_before_host"), HOST_FIELD_RE)).alias("_host"),
     )
-    r = F.col("_r")
-    return parsed.select(
-        *[c for c in parsed.columns if c not in ("_r", "a_ts", "a_ip", "loc_present", "loc_host", "size", "af_file", "reply_ip")],
-        utc_instant(r[0]).alias("r_ts"),
-        r[1].alias("r_ip"),
-        r[2].alias("r_file"),
-        r[3].alias("r_host"),
-        (r.isNotNull() & utc_instant(r[0]).isNotNull() & obs_id_of(r[2]).isNotNull()).alias("r_ok"),
-        "a_ts",
-        "a_ip",
-        "loc_present",
-        "loc_host",
-        "size",
-        "af_file",
-        (F.col("af_file").isNotNull() & obs_id_of(F.col("af_file")).isNotNull()).alias("af_ok"),
-        "reply_ip",
-    )
+    ts = F.col("_ts")
+    fields = [F.when(ts.isNotNull(), F.col(f"_{name}")).alias(f"r_{name}") for name in ("ts", "ip", "file", "host")]
+    ok = F.coalesce(ts.isNotNull() & obs_id_of(F.col("_file")).isNotNull(), F.lit(False))
+    return parsed.select(*rl.columns, F.inline(F.array(F.struct(*fields, ok.alias("r_ok")))))
 
 
 def _distinct_lines(frags: DataFrame, cols: list[str]) -> DataFrame:

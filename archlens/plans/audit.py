@@ -42,11 +42,11 @@ def import_audit(frags: DataFrame) -> DataFrame:
         ["source_file", "line_no", "doc_type"]
     )
     finished = summary.select(*KEY, c("served_size").isNotNull().alias("_served"), "has_archived")
-    success = F.when(c("doc_type") == "access", c("_served")).otherwise(F.coalesce("has_archived", F.lit(False)))
+    success = F.coalesce(F.when(c("doc_type") == "access", c("_served")).otherwise(c("has_archived")), F.lit(False))
     outcome = (
         F.when(~c("ok"), "rejected").when(~success, "unsuccessful").when(c("_stored"), "stored").otherwise("merged")
     )
-    judged = requests.join(finished, KEY).join(stored, ["doc_type", *KEY, "ts", "file"], "left").withColumn("_outcome", outcome)
+    judged = requests.join(finished, KEY, "left").join(stored, ["doc_type", *KEY, "ts", "file"], "left").withColumn("_outcome", outcome)
     return judged.groupBy("source_file", "doc_type").agg(
         F.count("*").alias("lines"),
         *[F.count_if(c("_outcome") == name).alias(name) for name in ("rejected", "unsuccessful", "merged", "stored")],

@@ -71,7 +71,7 @@ def test_similar_clients_equal_all_pairs(spark, access_rows):
             inter = len(sa & sb)
             j = inter / len(sa | sb)
             if j >= 0.3:
-                want.append((a, b, len(sa), len(sb), inter, round(j, 6)))
+                want.append((a, b, len(sa), len(sb), inter, j))
     got = rows_of(clients.similar_clients(acc, threshold=0.3, min_observations=3))
     assert got == sorted(want, key=repr)
 
