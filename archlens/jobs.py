@@ -539,13 +539,13 @@ def stream_failed_request_alerts(spark: SparkSession, tables_dir: str, threshold
     """Fifteen-minute windows in which a node logged at least ``threshold`` unanswered download requests."""
     configure(spark)
     run = scratch_path(spark, "stream-failures")
-    target = f"{run}/target"
+    book = alerts.WindowAlerts(f"{run}/alerts", threshold)
     for _ in range(2):
         stream_importer.stream_import(
-            spark, _line_stream(spark, tables_dir), target, f"{run}/checkpoint", failure_windows="15 minutes"
+            spark, _line_stream(spark, tables_dir), f"{run}/target", f"{run}/checkpoint", failure_windows="15 minutes", failure_alerts=book
         )
-    windows = spark.read.schema(stream_importer.FAILURE_SCHEMA).parquet(f"{target}/failed_windows")
-    return windows.where(F.col("failed") >= threshold).select("node", "window_start", "window_end", "failed")
+    book.close(spark)
+    return book.current(spark).select("node", "window_start", "window_end", F.col("n").alias("failed"))
 
 
 def stream_error_alerts(spark: SparkSession, tables_dir: str, threshold: int = 20) -> DataFrame:
@@ -553,8 +553,9 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, threshold: int = 2
     configure(spark)
     run = scratch_path(spark, "stream-errors")
     for _ in range(2):
-        alerts.error_alerts(spark, _line_stream(spark, tables_dir), f"{run}/alerts", f"{run}/checkpoint", threshold)
-    return alerts.current_alerts(spark, f"{run}/alerts")
+        book = alerts.error_alerts(spark, _line_stream(spark, tables_dir), f"{run}/alerts", f"{run}/checkpoint", threshold)
+    book.close(spark)
+    return book.current(spark)
 
 
 # Client analytics -------------------------------------------------------------------

@@ -144,7 +144,7 @@ def test_heavy_hitters_and_top_files_are_exact_here(spark, access_rows):
     per_ip = defaultdict(int)
     for r in rows:
         per_ip[r["ip"]] += 1
-    want = sorted(((ip, c, round(c / n, 6)) for ip, c in per_ip.items() if c >= 0.01 * n), key=repr)
+    want = sorted(((ip, c, c / n) for ip, c in per_ip.items() if c >= 0.01 * n), key=repr)
     assert rows_of(sketches.heavy_hitter_clients(acc)) == want
     top = sketches.approx_top_files(acc).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
