@@ -186,3 +186,23 @@ def test_a_replaced_store_holds_the_second_import_alone(spark, small):
     recent = scan_log_tree_since(lines, listing, jobs.DEFAULT_CUTOFF_S)
     assert rows_of(jobs.replace_stored_tables(spark, small)) == rows_of(facts.stored_facts(recent))
     assert rows_of(jobs.replace_stored_tables(spark, small, since_s=4_000_000_000)) == []
+
+
+def test_an_import_reads_only_days_that_its_files_touch(spark, scratch):
+    def log(day, file, thread=1):
+        return [(f"n/{day}.nglog", 1, _req(f"2024-01-0{day}T00:00:00.000", thread, file)), (f"n/{day}.nglog", 2, _reply(thread, day))]
+
+    rows = [row for day in (1, 2, 3) for row in log(day, f"{day}_20240101000000_a")]
+    importing.import_logs(spark, lines_df(spark, rows), scratch)
+    stored = list(Path(scratch, "access", "day=2024-01-01").glob("*.parquet"))
+    contents = {path: path.read_bytes() for path in stored}
+    for path in stored:
+        path.write_bytes(b"not to be read")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    # The second day's log no longer has its request, but one of the fourth day.
+    moved = [(f"n/{2}.nglog", no, line) for _, no, line in log(4, "4_20240101000000_a")]
+    importing.import_logs(spark, lines_df(spark, moved), scratch)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    got = sorted((str(r["day"])[-1], r["file"][0]) for r in tables.stored_facts(spark, scratch).collect())
+    assert got == [("1", "1"), ("3", "3"), ("4", "4")]
