@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from archlens.functions.time import utc_day
 from archlens.operators import assemble, correlate, extract
-from archlens.plans import audit, caching, catalogue, clients, importing, log_health, reports, sketches, transfers
+from archlens.plans import audit, caching, catalogue, clients, importing, log_health, networks, reach, reports, sketches, templates, transfers
 from archlens.plans import facts as fact_plans
 from archlens.session import configure, scratch_path, staged
 from archlens.sinks import search, tables
@@ -106,6 +106,11 @@ def parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.parse_rejects(_frags(spark, tables_dir))
 
 
+def reject_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines grouped by the words that they share."""
+    return templates.line_templates(staged(parse_rejects(spark, tables_dir), "rejects"))
+
+
 # Facts ------------------------------------------------------------------------------
 
 
@@ -334,6 +339,18 @@ def host_redirect_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.host_redirect_matrix(extract.retrieve_requests(frags), audit.redirect_targets(frags))
 
 
+def client_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients and files per week and month, and returning clients, from stored daily summaries."""
+    summaries = scratch_path(spark, "daily-summaries")
+    reach.store_daily_summaries(_accesses(spark, tables_dir), summaries)
+    return reach.client_reach(spark, summaries)
+
+
+def heavy_client_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks of any size with at least a hundredth of all downloads, not counting the heavy ones inside them."""
+    return networks.heavy_networks(_accesses(spark, tables_dir))
+
+
 # Catalogue reports ------------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from archlens.functions.grammar import node_of
 from archlens.functions.time import utc_day
 from archlens.operators import correlate
+from archlens.operators.asof import first_after
 from archlens.operators.correlate import KEY
 from archlens.operators.ordered import running_max, running_totals
 from archlens.plans.facts import stored_facts_from
@@ -102,3 +103,25 @@ def upload_retry_chains(frags: DataFrame) -> DataFrame:
         ((F.unix_micros("ts") - F.unix_micros("_before")) / F.lit(1_000_000)).alias("gap_s"),
         "attempts", "clients", *KEY,
     )
+
+
+def redirected_requests(frags: DataFrame) -> DataFrame:
+    """Download requests that were redirected, with the server they were sent to: ``KEY, ts, file, ip, to_node``.
+
+    ``to_node`` is the smallest target's name without its port, NULL if the redirects name none.
+    """
+    node = redirect_targets(frags).groupBy(*KEY).agg(F.substring_index(F.min("to_host"), ":", 1).alias("to_node"))
+    requests = frags.where(F.col("is_retrieve") & F.col("r_ok")).groupBy(*KEY, F.col("r_ts").alias("ts"), F.col("r_file").alias("file"))
+    return requests.agg(F.min("r_ip").alias("ip")).join(node, KEY)
+
+
+def redirect_answers(requests: DataFrame, answers: DataFrame, within_s: int = 60) -> DataFrame:
+    """What became of redirected requests at the server that they were sent to.
+
+    ``answers`` (``ip, file, to_node, answer_ts, size``) come from the other servers' logs, which
+    share no thread or request id with the first.  A request is answered by the earliest answer
+    to the same client for the same file within ``within_s`` seconds, if any.
+    """
+    found = first_after(requests, answers, ["ip", "file", "to_node"], "ts", "answer_ts", within_s, "size")
+    wait = (F.unix_micros("answer_ts") - F.unix_micros("ts")) / F.lit(1_000_000)
+    return found.select(*KEY, "ts", "file", "ip", "to_node", "answer_ts", wait.alias("wait_s"), "size")
