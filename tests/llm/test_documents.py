@@ -276,12 +276,31 @@ def test_short_benchmark_items(spark):
     assert {r.doc_id for r in decontamination.without_leaks(made, benchmark).collect()} == {2, 3, 4, 6, 7}
 
 
-def test_pairs_with_other_texts_between(spark):
-    """All pairs that agree on two sketches are compared, unless they are in one group already."""
-    ref = "struct<doc_order:long,text_hash:long>"
-    texts = prepare(spark).createDataFrame([((1, 0), [5, 6, 1]), ((2, 0), [5, 7, 2]), ((3, 0), [5, 6, 3]), ((4, 0), [5, 6, 4])], f"ref {ref}, sketches array<long>")
-    labels = spark.createDataFrame([((3, 0), (3, 0)), ((4, 0), (3, 0))], f"v {ref}, label {ref}")
-    assert {(r.a[0], r.b[0]) for r in near_dedup._pairs_apart(texts, labels).collect()} == {(1, 3), (1, 4)}
+def test_near_copies_against_all_pairs(spark):
+    """Texts that share half their words with all others: at least 98 % of the near copies among them are found, up to the limit."""
+    draw, passage, texts = random.Random(11), words(60, 12), []
+    for i in range(110):
+        own = passage + words(60, 100 + i)
+        texts.append(own)
+        for share in (0.03, 0.1, 0.17, 0.19)[: i % 5]:
+            copy = [*own]
+            for at in draw.sample(range(len(own)), int(share * len(own))):
+                copy[at] = f"new{draw.random()}".replace(".", "")
+            texts.append(copy)
+    near = [(i, j) for i in range(len(texts)) for j in range(i) if alignment.edit_distance(texts[i], texts[j], int(0.2 * 120)) is not None]
+    made = prepare(spark).createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_copies(made).collect()}
+    found = sum(classes[i] == classes[j] for i, j in near)
+    assert len(near) > 200
+    assert found >= 0.98 * len(near)
+    group = {i: {i} for i in range(len(texts))}  # what all pairs join
+    for i, j in near:
+        if group[i] is not group[j]:
+            group[i] |= group[j]
+            for k in group[j]:
+                group[k] = group[i]
+    assert all(classes[i] in group[i] for i in classes)
+
 
 
 def test_near_copies_just_above_the_limit(spark):
