@@ -1,31 +1,32 @@
 """Mixture-controlled packing of token sequences by deficit round-robin over source queues.
 
-The documents of each source form a queue.  In a round, every queue earns tokens in proportion
-to its weight and serves documents as long as it has earned them; what it lacks or has left is
-carried into the next round.  So every stretch of the output has the target proportions to
-within a document per source, until a queue runs dry.
+The documents of each source form a queue.  For every window of ``length`` tokens, each queue
+earns tokens in proportion to its weight, and the queues to which most is owed are served
+first.  What a queue lacks or has had too much of is carried into the next window.  So every
+window has the target proportions to within ``LEAST`` tokens per source, until a queue runs dry.
 
-A queue earns the same in each round, hence the round in which a document is served follows
-from the tokens before it in its queue.  Documents are sent to the task of their block of
-rounds by this rule, with what their queue has served too early or too late, and each block is
-packed on its own.  A source of any size is thereby spread over all blocks.
+Each queue is cut into shares of ``BLOCK_TOKENS``, and one task packs the shares of a block.  A
+source of any size is thereby spread over all blocks.  A source that would have fewer than
+``LEAST`` tokens in a block sends that many to some of the blocks, so its texts are not chopped up.
 
-A block is one stream of tokens, cut every ``length`` tokens.  Its rest is cut at powers of
-two, so that no sequence needs padding.
+A block is a stream of windows.  Its rest is cut at powers of two, so that no sequence needs
+padding.
 
 Defined cases: a null text is empty and consists of the end token.  Rows without a source
-form a source.  Repeated rows are packed as often as they occur.
+form a source, and rows without an id are packed too.  Repeated rows are packed as often as they
+occur.  A very long text is cut over several blocks.  An empty table gives no pieces.  Only
+``doc_id``, ``source`` and ``text`` are read, whatever other columns there are.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from archlens.llm.storage import prepare, staged
@@ -33,8 +34,8 @@ from archlens.llm.tokens import encoder
 
 #: Tokens in a block, which one task holds.
 BLOCK_TOKENS = 1 << 20
-#: Tokens that all queues earn together in a round.
-ROUND_TOKENS = 1 << 16
+#: Tokens that a queue gives at once, unless it or the window has fewer left.
+LEAST = 64
 
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -62,7 +63,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, targets: dict[str, float] | None) -> DataFrame:
-    """``rows`` with their source's ``weight``, their ``block``, and by how much their queue is ``ahead`` at its start."""
+    """The stretches of documents that each ``block`` packs, with their ``place`` in the source's queue and its ``weight``."""
     sums = rows.groupBy("part", "source").agg(F.sum("doc_tokens").alias("n"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = staged(
@@ -70,37 +71,48 @@ def _in_blocks(rows: DataFrame, targets: dict[str, float] | None) -> DataFrame:
         "source-parts",
     )
     total = sums.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    share = F.col("source_tokens") / F.lit(float(total))
-    weight = share
-    # Natural queues last for the whole output.  Each begins somewhere in it, or else all small sources would meet in the first block.
-    turned = (F.col("base") + F.col("part_start") + F.pmod(F.xxhash64("source"), "source_tokens")) % F.col("source_tokens")
+    weight = F.col("source_tokens") / F.lit(float(total))
     if targets:
-        listed = F.create_map(*(F.lit(x) for pair in targets.items() for x in pair))[F.col("source")]
-        weight = F.coalesce(listed.cast("double"), share)
-        turned = F.when(listed.isNull(), turned).otherwise(F.col("base") + F.col("part_start"))
+        weight = F.coalesce(F.create_map(*(F.lit(x) for pair in targets.items() for x in pair))[F.col("source")].cast("double"), weight)
     earned = F.col("weight") * F.lit(float(BLOCK_TOKENS))  # by a queue in a block
+    # Small sources begin anywhere in the output, or else all of them would meet in the first block.
+    turn = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    first, last = F.floor(F.col("place") / F.col("share")), F.floor((F.col("place") + F.col("doc_tokens") - 1) / F.col("share"))
+
+    def stretch(i: Column) -> Column:
+        begin, end = i * F.col("share"), (i + 1) * F.col("share")
+        start = F.greatest(begin - F.col("place"), F.lit(0))
+        n = F.least(end - F.col("place"), F.col("doc_tokens")) - start
+        block = F.floor((begin + F.col("turn") * F.least("share", F.col("source_tokens") - begin)) / F.col("earned"))
+        ids = F.substring("ids", (start * F.col("id_bytes") + 1).cast("int"), (n * F.col("id_bytes")).cast("int"))
+        return F.struct(block.alias("block"), (F.col("place") + start).alias("place"), start.alias("start"), n.alias("length"), ids.alias("ids"))
+
     return (
-        rows.join(parts, ["part", "source"]).withColumn("weight", weight).withColumn("place", turned)
-        .withColumn("block", F.floor(F.col("place") / earned)).withColumn("ahead", F.col("place") - F.col("block") * earned)
+        rows.join(parts, ["part", "source"]).withColumn("weight", weight).withColumn("earned", earned).withColumn("turn", turn)
+        .withColumn("share", F.greatest(F.lit(LEAST), F.round("earned").cast("long"))).withColumn("place", F.col("base") + F.col("part_start"))
+        .select("source", "weight", "doc_id", "doc_tokens", "id_bytes", F.explode(F.transform(F.sequence(first, last), stretch)).alias("s"))
+        .select("source", "weight", "doc_id", "doc_tokens", "id_bytes", "s.*")
     )
 
 
-def serve(queues: dict[str, deque], weights: dict[str, float], deficits: dict[str, float]) -> list[int]:
-    """The order in which deficit round-robin serves ``queues`` of ``(row, tokens)``."""
-    order = []
-    while queues:
-        for source in sorted(queues):
-            queue = queues[source]
-            deficits[source] += weights[source] * ROUND_TOKENS
-            while queue and queue[0][1] <= deficits[source]:
-                row, tokens = queue.popleft()
-                deficits[source] -= tokens
-                order.append(row)
-            if not queue:
-                del queues[source]
-        if len(queues) == 1:  # nothing is left to alternate with
-            order += [row for row, _ in queues.popitem()[1]]
-    return order
+def serve(queues: list[int], weights: list[float], windows: list[int]) -> list[tuple[int, int]]:
+    """``(queue, tokens)`` in the order in which deficit round-robin fills the windows from queues of so many tokens."""
+    left, owed, turns = [*queues], [0.0] * len(queues), []
+    for window in windows:
+        waiting = [q for q, n in enumerate(left) if n]
+        earning = sum(weights[q] for q in waiting)
+        for q in waiting:
+            owed[q] += window * weights[q] / earning
+        room = window
+        while room:
+            for q in sorted(waiting, key=lambda q: -owed[q]):
+                n = min(left[q], room, max(round(owed[q]), LEAST))
+                if n:
+                    turns.append((q, n))
+                    left[q] -= n
+                    owed[q] -= n
+                    room -= n
+    return turns
 
 
 def sequence_bounds(total: int, length: int) -> np.ndarray:
@@ -116,38 +128,42 @@ def sequence_bounds(total: int, length: int) -> np.ndarray:
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = 1024, targets: dict[str, float] | None = None) -> DataFrame:
     """Pack all documents: ``doc_id, start, length, doc_tokens, sequence_id, offset, source, ids`` for each piece.
 
-    ``targets`` gives sources their share of every stretch of the output; without it, each has
-    its share of the corpus.  ``ids`` are the piece's tokens as little-endian 32-bit integers.
+    ``targets`` gives sources their share of every window; without it, each has its share of the
+    corpus.  ``ids`` are the piece's tokens as little-endian 32-bit integers.
     """
     prepare(docs.sparkSession)
 
     def pack_block(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("source", "ascending"), ("ahead", "ascending")])
-        sources, tokens = table.column("source").to_pylist(), table.column("doc_tokens").to_numpy()
-        queues, deficits = defaultdict(deque), {}
-        for row, (source, n, ahead) in enumerate(zip(sources, tokens.tolist(), table.column("ahead").to_pylist(), strict=True)):
-            queues[source].append((row, n))
-            deficits.setdefault(source, -ahead)  # served by the block before
-        order = np.array(serve(queues, dict(zip(sources, table.column("weight").to_pylist(), strict=True)), deficits))
-        ends = np.cumsum(tokens[order])
-        begins, bounds = ends - tokens[order], sequence_bounds(int(ends[-1]), length)
-        cuts = np.union1d(begins, bounds[:-1])
-        stops = np.append(cuts[1:], ends[-1])
-        of, sequence = np.searchsorted(begins, cuts, "right") - 1, np.searchsorted(bounds, cuts, "right") - 1
-        rows, starts = order[of], cuts - begins[of]
+        table = table.sort_by([("source", "ascending"), ("place", "ascending")])
+        tokens, weights = table.column("length").to_numpy(), table.column("weight").to_numpy()
+        _, firsts = np.unique(np.array(table.column("source").to_pylist(), object), return_index=True)
+        queues, ends = np.add.reduceat(tokens, firsts), np.cumsum(tokens)
+        begins, bounds = ends - tokens, sequence_bounds(int(ends[-1]), length)
+        # A queue with more tokens here than its weight gives earns as many.
+        earning = np.maximum(weights[firsts], queues / BLOCK_TOKENS)
+        turns = np.array(serve(queues.tolist(), earning.tolist(), np.diff(bounds).tolist()))
+        # Turns and stretches of documents both divide the queues, which lie one after another; pieces are what both leave whole.
+        by_queue = np.argsort(turns[:, 0], kind="stable")
+        served = np.cumsum(turns[:, 1]) - turns[:, 1]
+        opening = np.cumsum(turns[by_queue, 1]) - turns[by_queue, 1]
+        cuts = np.union1d(begins, opening)
+        sizes = np.diff(np.append(cuts, ends[-1]))
+        of, turn = np.searchsorted(begins, cuts, "right") - 1, np.searchsorted(opening, cuts, "right") - 1
+        at = served[by_queue[turn]] + cuts - opening[turn]
+        sequence, within = np.searchsorted(bounds, at, "right") - 1, cuts - begins[of]
         width, ids = table.column("id_bytes")[0].as_py(), table.column("ids").to_pylist()
         pieces = [
             np.frombuffer(ids[r], f"<u{width}", n, s * width).astype("<u4").tobytes()
-            for r, s, n in zip(rows.tolist(), starts.tolist(), (stops - cuts).tolist(), strict=True)
+            for r, s, n in zip(of.tolist(), within.tolist(), sizes.tolist(), strict=True)
         ]
+        rows = pa.array(of)
         return pa.table({
-            "doc_id": table.column("doc_id").take(pa.array(rows)), "start": starts, "length": stops - cuts, "doc_tokens": tokens[rows],
-            "sequence_id": (key[0].as_py() << 32) + sequence, "offset": cuts - bounds[sequence],
-            "source": table.column("source").take(pa.array(rows)), "ids": pa.array(pieces, pa.binary()),
+            "doc_id": table.column("doc_id").take(rows), "start": table.column("start").to_numpy()[of] + within, "length": sizes,
+            "doc_tokens": table.column("doc_tokens").take(rows), "sequence_id": (key[0].as_py() << 32) + sequence, "offset": at - bounds[sequence],
+            "source": table.column("source").take(rows), "ids": pa.array(pieces, pa.binary()),
         })
 
     rows = staged(_tokenized(docs, tokenizer_path, end_id), "tokens")
-    placed = _in_blocks(rows, targets).select("block", "source", "ahead", "weight", "doc_id", "doc_tokens", "id_bytes", "ids")
-    return placed.groupBy("block").applyInArrow(
+    return _in_blocks(rows, targets).groupBy("block").applyInArrow(
         pack_block, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, source string, ids binary"
     )
