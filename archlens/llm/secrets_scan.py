@@ -6,9 +6,14 @@ new layers, until no layer gives another.  Binary data is a layer with a charact
 decodes to itself ends.  Each character of a layer knows the stretch of the original text that
 it comes from, hence all spans refer to the text as it is.
 
-Defined cases: a null text is empty.  Repeated rows are searched alike.  Compressed data is
-read to its end, in layers of ``LARGEST`` bytes that overlap by ``OVERLAP``, so that a small text
-cannot fill the memory.  Of damaged data, what comes before the damage is read.
+Encoded text may begin and end anywhere in a run of base64 characters, such as a path.  So a run is
+decoded from each of its first four characters, and every readable stretch of the result is a layer.
+
+Defined cases: a null text is empty, and so has no secrets.  Repeated rows are searched alike, and
+an empty table gives no rows.  Only ``doc_id`` and ``text`` are read, whatever other columns there
+are.  Very long texts are searched whole.  Compressed data is read to its end, in layers of
+``LARGEST`` bytes that overlap by ``OVERLAP``, so that a small text cannot fill the memory.  Of
+damaged data, what comes before the damaged ``CHUNK`` is read.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections import deque
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,8 +34,10 @@ from pyspark.sql import functions as F
 
 from archlens.llm.storage import prepare
 
-LARGEST = 1 << 26
+LARGEST = 1 << 24
 OVERLAP = 1 << 20
+#: Bytes given to a decompressor, and taken from it, at a time.
+CHUNK = 1 << 14
 
 #: Kinds of secrets in the order in which equal places are listed, with the least length of the given group.
 KINDS = [
@@ -44,13 +51,23 @@ URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 BASE64_LINES = re.compile(r"(?:[A-Za-z0-9+/_-]{16,}\r?\n[ \t]*)+[A-Za-z0-9+/_-]+")
-#: Where compressed data may begin; the short mark of zlib counts only with binary data after it.
-COMPRESSED = re.compile(r"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda](?=[\x00-\xff]{0,16}?[\x00-\x08\x0e-\x1f\x7f-\xff])")
+#: Where compressed data may begin.  A gzip header with a file name must end; the short mark of zlib counts only with binary data after it.
+COMPRESSED = re.compile(r"\x1f\x8b\x08(?:[\x00-\x07]|[\x08-\x1f](?=[\x00-\xff]{6}[\x01-\xff]{0,4096}\x00))|BZh[1-9]1AY&SY|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda](?=[\x00-\xff]{0,16}?[\x00-\x08\x0e-\x1f\x7f-\xff])")
 BYTES = re.compile(r"[\x00-\xff]*")
 OPENERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor, b"x": zlib.decompressobj}
 STANDARD = str.maketrans("-_", "+/")
-#: Control characters that text does not have.
-BINARY = re.compile(r"[\x00-\x08\x0e-\x1a\x1c-\x1f\x7f-\x9f�]")
+#: UTF-8 without control characters, long enough for the shortest secret or another encoding.
+READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}){12,}")
+
+
+@dataclass
+class Everywhere:
+    """The same place for every character of a layer."""
+
+    place: int
+
+    def __getitem__(self, at: int | slice) -> int | Everywhere:
+        return self if isinstance(at, slice) else self.place
 
 
 @dataclass
@@ -58,8 +75,8 @@ class Layer:
     """A text whose character ``i`` comes from ``begins[i] .. ends[i]`` of the original."""
 
     text: str
-    begins: Sequence[int]
-    ends: Sequence[int]
+    begins: Sequence[int] | Everywhere
+    ends: Sequence[int] | Everywhere
 
 
 def find(text: str) -> Iterator[tuple[int, int, int]]:
@@ -74,19 +91,27 @@ def find(text: str) -> Iterator[tuple[int, int, int]]:
 
 def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with each match replaced by what it encodes: ``decode`` gives ``(character, start, end)`` within the match."""
-    text, begins, ends, at = [], [], [], 0
+    one_place = isinstance(layer.begins, Everywhere)
+    text, begins, ends, at = [], array("q"), array("q"), 0
     for m in pattern.finditer(layer.text):
         text.append(layer.text[at : m.start()])
-        begins += layer.begins[at : m.start()]
-        ends += layer.ends[at : m.start()]
+        if not one_place:
+            begins.extend(layer.begins[at : m.start()])
+            ends.extend(layer.ends[at : m.start()])
         for character, a, b in decode(m):
             text.append(character)
-            begins.append(layer.begins[m.start() + a])
-            ends.append(layer.ends[m.start() + b - 1])
+            if not one_place:
+                begins.append(layer.begins[m.start() + a])
+                ends.append(layer.ends[m.start() + b - 1])
         at = m.end()
     if not at:
         return None
-    return Layer("".join(text) + layer.text[at:], [*begins, *layer.begins[at:]], [*ends, *layer.ends[at:]])
+    text = "".join(text) + layer.text[at:]
+    if one_place:
+        return Layer(text, layer.begins, layer.ends)
+    begins.extend(layer.begins[at:])
+    ends.extend(layer.ends[at:])
+    return Layer(text, begins, ends)
 
 
 def _url_bytes(m: re.Match) -> Iterator[tuple[str, int, int]]:
@@ -111,72 +136,83 @@ def _unicode_character(m: re.Match) -> Iterator[tuple[str, int, int]]:
     yield chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�", 0, len(m[0])
 
 
-def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
-    """What compressed data holds, in overlapping pieces, each with the number of bytes not yet read; members may follow each other."""
-    held = b""
-    while opener := next((o for magic, o in OPENERS.items() if data.startswith(magic)), None):
-        stream = opener()
+def _inflated(data: memoryview, at: int) -> Iterator[tuple[bytes, int]]:
+    """What the compressed data at a place holds, bit by bit, each with the place read up to; members may follow each other."""
+    while opener := next((o for magic, o in OPENERS.items() if data[at : at + len(magic)] == magic), None):
+        stream, given = opener(), b""
         while not stream.eof:
+            if not given and getattr(stream, "needs_input", True):
+                given = data[at : at + CHUNK]
+                at += len(given)
             try:
-                out = stream.decompress(data, LARGEST - len(held))
+                out = stream.decompress(given, CHUNK)
             except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                out = b""
-            if not out and not stream.eof:  # damaged, or cut off
-                if held:
-                    yield held, 0
                 return
-            data = getattr(stream, "unconsumed_tail", b"")
-            held += out
-            if len(held) >= LARGEST:
-                yield held, len(data)
-                held = held[-OVERLAP:]
-        data = stream.unused_data
-    if held:
-        yield held, len(data)
+            ended = not out and not given
+            given = getattr(stream, "unconsumed_tail", b"")
+            if out:
+                yield out, at - len(given)
+            elif ended and not stream.eof:  # cut off
+                return
+        at -= len(stream.unused_data)
+        yield b"", at
 
 
 def _inflated_layers(layer: Layer) -> Iterator[Layer]:
-    at = 0
+    data, first, last, at = memoryview(b""), 0, 0, 0
     while m := COMPRESSED.search(layer.text, at):
-        data = BYTES.match(layer.text, m.start())[0].encode("latin-1")
-        at = m.start() + 1
-        if last := deque(_inflated(data), maxlen=1):
-            at = m.start() + len(data) - last[0][1]
-            for piece, _ in _inflated(data):
-                text = _readable(piece) or piece.decode("latin-1")
-                yield Layer(text, [layer.begins[m.start()]] * len(text), [layer.ends[at - 1]] * len(text))
+        if m.start() >= last:  # another stretch of bytes
+            first, last = m.start(), BYTES.match(layer.text, m.start()).end()
+            data = memoryview(layer.text[first:last].encode("latin-1"))
+        at, held = m.start() + 1, bytearray()
+        for out, read in _inflated(data, m.start() - first):
+            held += out
+            at = first + read
+            if len(held) >= LARGEST:
+                yield _in_one_place(held, layer, m.start(), at)
+                del held[:-OVERLAP]
+        if held:
+            yield _in_one_place(held, layer, m.start(), at)
 
 
-def _readable(data: bytes) -> str | None:
+def _in_one_place(data: bytearray, layer: Layer, begin: int, end: int) -> Layer:
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return None if BINARY.search(text) else text
+        text = data.decode("latin-1")
+    return Layer(text, Everywhere(layer.begins[begin]), Everywhere(layer.ends[end - 1]))
 
 
 def _decoded(layer: Layer, at: Sequence[int]) -> Iterator[Layer]:
-    """What the base64 characters at the given places of a layer hold, if it is text or has compressed data."""
-    at = at[: len(at) - (len(at) % 4 == 1)]
-    data = base64.b64decode("".join([layer.text[i] for i in at]).translate(STANDARD) + "=" * (-len(at) % 4))
-    if (text := _readable(data)) is not None:
-        places, n = [], 0
-        for c in text:
-            width = len(c.encode())
-            places.append((layer.begins[at[n * 4 // 3]], layer.ends[at[min(-(-(n + width) * 4 // 3), len(at)) - 1]]))
-            n += width
-        yield Layer(text, [a for a, _ in places], [b for _, b in places])
-    elif COMPRESSED.search(text := data.decode("latin-1")):
-        yield Layer(text, [layer.begins[at[0]]] * len(text), [layer.ends[at[-1]]] * len(text))
+    """The readable stretches, and compressed data, that the base64 characters at the given places of a layer hold."""
+    letters = "".join([layer.text[i] for i in at]).translate(STANDARD)
+
+    def under(text: str, sizes: Iterator[int], n: int) -> Layer:
+        """``text`` from byte ``n`` on, with characters of these sizes; three bytes come from four letters."""
+        if isinstance(layer.begins, Everywhere):
+            return Layer(text, layer.begins, layer.ends)
+        begins, ends = array("q"), array("q")
+        for size in sizes:
+            begins.append(layer.begins[at[shift + n * 4 // 3]])
+            n += size
+            ends.append(layer.ends[at[min(shift - (-n * 4 // 3), len(at)) - 1]])
+        return Layer(text, begins, ends)
+
+    for shift in range(4):
+        used = letters[shift : len(letters) - ((len(letters) - shift) % 4 == 1)]
+        data = base64.b64decode(used + "=" * (-len(used) % 4))
+        for m in READABLE.finditer(data):
+            text = m[0].decode()
+            yield under(text, (len(c.encode()) for c in text), m.start())
+        if COMPRESSED.search(text := data.decode("latin-1")):
+            yield under(text, (1 for _ in text), 0)
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     for m in BASE64.finditer(layer.text):
         yield from _decoded(layer, range(m.start(), m.end()))
     for m in BASE64_LINES.finditer(layer.text):
-        # The last line may be ordinary text that follows.
-        for end in (m.end(), m.start() + m[0].rindex("\n")):
-            yield from _decoded(layer, [i for i in range(m.start(), end) if not layer.text[i].isspace()])
+        yield from _decoded(layer, [i for i in range(m.start(), m.end()) if not layer.text[i].isspace()])
 
 
 def _layers_under(layer: Layer) -> Iterator[Layer]:
@@ -197,7 +233,7 @@ def find_wrapped(text: str) -> set[tuple[int, int, int]]:
         if (layer := next(worklist[-1], None)) is None:
             worklist.pop()
             continue
-        mark = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), *layer.begins[:1], *layer.ends[-1:]
+        mark = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), layer.text and (layer.begins[0], layer.ends[len(layer.text) - 1])
         if mark in seen:
             continue
         seen.add(mark)
