@@ -14,10 +14,11 @@ within one edit agree in their first or their last half, hence only lines that s
 with another give deletions, and those in the other half alone.
 
 Defined cases: the earliest line is that of the document with the smallest id, and in it the
-first; documents without an id come last.  Lines shorter than ``SHORTEST`` characters go only if
-they equal an earlier line, since one edit may change their meaning.  Empty lines stay, and so
-does a null text, which has no lines.  Rows that repeat id and text count as one document
-and are shortened alike.
+first; documents without an id come last.  Lines of any length go by the same rule; with a
+``shortest`` length, shorter lines go only if they equal an earlier one.  Empty lines stay, and so
+does a null text, which has no lines.  Very long lines are compared whole.  Rows that repeat id and
+text count as one document and are shortened alike.  An empty table gives no rows.  Only ``doc_id``
+and ``text`` are read, whatever other columns there are.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ from archlens.llm.alignment import edit_distance
 from archlens.llm.storage import document_order, document_ref, given_id, only_documents, prepare, staged
 from archlens.llm.text_arrays import SECOND_BASE, mix, powers, run_hashes, slices, within
 
-SHORTEST = 20
 PLACE = "struct<doc_order:long,text_hash:long,line:int>"
 
 
@@ -41,10 +41,10 @@ def _place() -> Column:
     return F.struct("doc_order", "text_hash", "line").alias("place")
 
 
-def _lines(rows: DataFrame) -> DataFrame:
+def _lines(rows: DataFrame, shortest: int) -> DataFrame:
     """``place, h1, h2, halves`` of each line that is not empty: a 128-bit hash, and those of its first and last halves.
 
-    Short lines have no halves, as they are only compared whole.
+    Lines under ``shortest`` characters have no halves, as they are only compared whole.
     A partner may be one character longer, so a line of even length has two sizes of half.
     """
 
@@ -68,7 +68,7 @@ def _lines(rows: DataFrame) -> DataFrame:
                 for half in ((n - 1) // 2, n // 2):
                     halves += [run_hashes(values, begins, begins + half), ~run_hashes(values, until - half, until)]
                 rows = pa.array(piece.first + of)
-                long = n >= SHORTEST
+                long = n >= shortest
                 keys = np.stack(halves, axis=1).view(np.int64)[long]
                 yield pa.record_batch({
                     "doc_order": batch.column("doc_order").take(rows), "text_hash": batch.column("text_hash").take(rows), "line": pa.array(line, pa.int32()),
@@ -117,12 +117,12 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("place", "content", "other").mapInArrow(verify, f"place {PLACE}")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, shortest: int = 1) -> DataFrame:
     """``doc_order, text_hash, repeated``: the positions, from 0, of the lines that an earlier line makes superfluous."""
     prepare(docs.sparkSession)
     rows = docs.select(document_order().alias("doc_order"), F.xxhash64("text").alias("text_hash"), "text")
     ranked = staged(
-        _lines(rows).withColumn("earliest", F.min("place").over(Window.partitionBy("h1", "h2"))).select("place", (F.col("place") == F.col("earliest")).alias("is_first"), "halves"),
+        _lines(rows, shortest).withColumn("earliest", F.min("place").over(Window.partitionBy("h1", "h2"))).select("place", (F.col("place") == F.col("earliest")).alias("is_first"), "halves"),
         "lines",
     )
 

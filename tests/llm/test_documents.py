@@ -6,17 +6,22 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import os
 import random
+import time
 import urllib.parse
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from archlens.llm import alignment, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing
 from archlens.llm import secrets_scan, substring_dedup, token_records, warc
-from archlens.llm.storage import prepare
+from archlens.llm.storage import document_order, prepare
 
 SCHEMA = "doc_id long, text string, lang string, source string, ref string, row string"
 
@@ -143,20 +148,23 @@ def test_difference_covers():
         assert {(a - b) % period for a in residues for b in residues} == set(range(period))
 
 
-def test_repeated_lines(spark, empty):
-    lines = ["The first line of this text", "The first line of this test", "The first line of this tests", "short", "", "A wholly different line of text", "à wholly different line of text"]
+@pytest.mark.parametrize("shortest", [1, 20])
+def test_repeated_lines(spark, empty, shortest):
+    lines = ["a", "ab", "xyz", "xy", "shirt", "}", "The first line of this text", "The first line of this test", "The first line of this tests", "short", "", "A wholly different line of text", "à wholly different line of text"]
     draw = random.Random(3)
-    texts = [(i, "\n".join(draw.choices(lines, k=6))) for i in range(12)] + [(20, None), (None, lines[5])]
+    texts = [(i, "\n".join(draw.choices(lines, k=5))) for i in range(12)] + [(20, None), (None, lines[-2]), (21, "long " * 9000), (22, "long " * 8999 + "lung ")]
     seen, want = [], {}
     for i, text in texts:
         want[i] = []
         for k, line in enumerate(text.split("\n") if text is not None else []):
             if line:
-                if any(line == s or min(len(line), len(s)) >= line_dedup.SHORTEST and plain_distance(line, s) <= 1 for s in seen):
+                if any(line == s or min(len(line), len(s)) >= shortest and alignment.edit_distance(line, s, 1) is not None for s in seen):
                     want[i].append(k)
                 seen.append(line)
-    found = line_dedup.line_statistics(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.removed_lines for r in found} == want
+    made = spark.createDataFrame([(*t, "clashing", "names") for t in [*texts, texts[0]]], "doc_id long, text string, line string, place string")
+    found = {(r.doc_order, r.text_hash): r.repeated for r in line_dedup.repeated_lines(made, shortest).collect()}
+    keyed = made.select("doc_id", document_order(), F.xxhash64("text")).collect()
+    assert {i: found.get((order, text), []) for i, order, text in keyed} == want
     assert line_dedup.line_statistics(empty).count() == 0
 
 
@@ -200,6 +208,70 @@ def test_packing(docs, rows, empty, tokenizers):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_long_texts_are_scored_in_parts():
+    """The n-grams of a text are the same however it is cut, and are those of its characters."""
+    texts = ["Größe ÜBER", "", None, "да нет 🙂" * 40, "a", "ends é"]
+
+    def grams(limit: int) -> dict[int, list]:
+        found: dict[int, list] = {}
+        for piece in language_id.lower_characters(pa.array(texts), 3, limit):
+            for n, buckets in enumerate(language_id.gram_buckets(piece, (2, 3, 4), 1 << 40)):
+                for i, (a, b) in enumerate(zip(piece.offsets, piece.offsets[1:], strict=False)):
+                    found.setdefault(piece.first + i, [[], [], []])[n] += buckets[a:b].tolist()
+        return found
+
+    whole = grams(1 << 20)
+    assert all(whole == grams(limit) for limit in (5, 16, 33))
+    for i, text in enumerate(texts):
+        for n, buckets in zip((2, 3, 4), whole[i], strict=True):
+            own = [(text or "").lower()[k : k + n] for k in range(len(text or ""))]
+            assert len(own) == len(buckets) and len(set(own)) == len(set(buckets)) == len({*zip(own, buckets, strict=True)})
+
+
+def test_language_scores_equal_the_formula(spark):
+    """Posterior probabilities, also of ties and a very long text, equal those summed n-gram by n-gram."""
+    rows = [(1, "abab abba", "x"), (2, "baba cc", "y"), (3, "abcabc", "y"), (4, "ccc", "x")]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), lengths=(2,), buckets=1 << 12)
+
+    def bucket(gram: str) -> int:
+        return int(next(language_id.gram_buckets(next(language_id.lower_characters(pa.array([gram]), 1)), (2,), 1 << 12))[0])
+
+    def logs(text: str) -> np.ndarray:
+        counts = {lang: Counter(bucket(t[k : k + 2]) for _, t, of in rows if of == lang for k in range(len(t))) for lang in "xy"}
+        return np.array([
+            math.log(0.5) + sum(math.log((c[bucket(text[k : k + 2])] + 0.5) / (c.total() + 0.5 * (1 << 12))) for k in range(len(text))) for c in counts.values()
+        ])
+
+    texts = ["ab", "cc ab", "zz", "q", "abba " * 300]
+    found = language_id.predict(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    for r in found:
+        want = np.exp(logs(texts[r.doc_id]) - logs(texts[r.doc_id]).max())
+        assert r.lang_pred == "xy"[int(want.argmax())] and r.score == pytest.approx(want.max() / want.sum(), abs=1e-3)
+
+
+@pytest.mark.parametrize("targets", [None, {"a": 0.2, "b": 0.3, "c": 0.5}])
+def test_packed_windows_have_the_target_proportions(spark, tokenizers, monkeypatch, targets):
+    """Each full window, in every block, until a queue runs dry; nothing is lost or repeated."""
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 1 << 14)
+    sizes = {"a": 50, "b": 30, "c": 20}
+    texts = [(None if i == 7 else i, " ".join(words(400 if i % 9 else 5000, i)), s) for k, s in enumerate(sizes) for i in range(100 * k, 100 * k + sizes[s])]
+    made = spark.createDataFrame([*texts, texts[0]], "doc_id long, text string, source string").repartition(3)
+    pieces = packing.pack(made, f"{tokenizers}/byte_bpe_50k.json", targets=targets).toPandas()
+    total = pieces.groupby("source")["length"].sum()
+    want = dict(targets or total / total.sum())
+    windows = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = windows[windows.sum(axis=1) == 1024]
+    dry = int(min(total[s] / want[s] for s in want)) >> 14  # blocks before a queue runs dry
+    full = full[full.index.to_numpy() // (1 << 32) < dry]
+    assert len(full) == 16 * dry > 100
+    for source, share in want.items():
+        assert (full[source] - 1024 * share).abs().max() <= 2 * packing.LEAST
+        assert abs(full[source].mean() - 1024 * share) < 2
+    tokens = made.count(), pieces["length"].sum()
+    ends = pieces[pieces["start"] + pieces["length"] == pieces["doc_tokens"]]
+    assert tokens == (len(ends), ends["doc_tokens"].sum())
+
+
 def test_token_records(docs, rows, empty, tokenizers):
     from tokenizers import Tokenizer
 
@@ -333,6 +405,78 @@ def test_secrets_under_compression(monkeypatch):
     assert secrets_scan.find_wrapped(base64.b64encode(gzip.compress(b". " * 5000 + secret)).decode())
 
 
+def test_secrets_behind_other_base64_characters():
+    """Encoded text is found wherever in a run of base64 characters it begins, with its own place."""
+    secret = "password=madeup4thistest"  # made up for the test
+    once = base64.urlsafe_b64encode(secret.encode()).decode()
+    for before in ("path/", "http://a.example/x/", "key_", "id-1-", "v1/", "a/b/c/", "x" * 21):
+        for after in ("", "/more", "_and_more"):
+            text = f"see {before}{once}{after}"
+            spans = {(a, text[a:b]) for a, kind, b in secrets_scan.find_wrapped(text) if kind == 0}
+            assert (4 + len(before), once) in {(a, t[: len(once)]) for a, t in spans}, text
+
+
+def test_open_secrets_equal_the_plain_rules(spark):
+    """The openly visible spans of random texts equal a character-by-character reading of the rules."""
+    draw = random.Random(6)
+    parts = ["password", "Token", "API_KEY", "apikey", "secret", '"', "'", " ", ":", "=", "abc", "abcdef12", "AKIA", "AKIA" + "Q7" * 8, "0123456789abcdef", "é", "\n", "Z/+._-"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(1500)]
+    texts += ["", "ſecret=longſtuff1", "toKen=abcdef1", "PASSWD = 'abcdef'"]
+
+    def longest(text: str, at: int, allowed: str) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    upper, digits, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "abcdefghijklmnopqrstuvwxyz"
+
+    def assigned(text: str, at: int) -> tuple[int, int] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].isascii() and text[at : at + len(name)].lower() == name:
+                i = at + len(name)
+                i += text[i : i + 1] in ('"', "'") and i < len(text)
+                i = longest(text, i, " ")
+                if text[i : i + 1] in (":", "="):
+                    i = longest(text, i + 1, " ")
+                    i += text[i : i + 1] in ('"', "'") and i < len(text)
+                    end = longest(text, i, upper + lower + digits + "+/_.=-")
+                    if end > i:
+                        return end, end - i
+                    # The value may begin with an equals sign that blanks follow.
+        return None
+
+    def plain(text: str) -> set[tuple[int, int, int]]:
+        found = set()
+        for kind in range(3):
+            at = 0
+            while at < len(text):
+                if kind == 0:
+                    end, size = assigned(text, at) or (at, 0)
+                elif kind == 1:
+                    end = longest(text, at + 4, upper + digits) if text.startswith("AKIA", at) else at
+                    end, size = (end, end - at) if end > at + 4 else (at, 0)
+                else:
+                    end = longest(text, at, digits + "abcdef")
+                    size = end - at
+                if size >= (6, 20, 24)[kind]:
+                    found.add((at, kind, end))
+                at = max(end, at + 1)
+        return found
+
+    for text in texts:
+        assert {*secrets_scan.find(text)} == plain(text), text
+
+
+def test_compressed_data_is_read_in_time_proportional_to_its_size():
+    """Many marks that begin nothing, and much data behind a short text."""
+    marks = "\x1f\x8b\x08" * 60_000
+    began = time.process_time()
+    assert not secrets_scan.find_wrapped(marks)
+    assert time.process_time() - began < 5
+    packed = base64.b64encode(gzip.compress(b"lorem ipsum " * 300_000 + b"token=madeup4thistest")).decode()  # made up for the test
+    assert {(a, b) for a, _, b in secrets_scan.find_wrapped(packed)} == {(0, len(packed.rstrip("=")))}
+
+
 def test_names_of_added_tokens(tokenizers):
     """A text with such a name has the same ids as in a plain library call."""
     from tokenizers import Tokenizer
