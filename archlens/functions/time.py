@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_US = 86_400_000_000
-_HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
 
 
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)) * F.lit(_HOUR_US))
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_US)) * F.lit(HOUR_US))
 
 
 def truncate_minutes(ts: Column, minutes: int) -> Column:

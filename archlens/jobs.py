@@ -469,6 +469,11 @@ def transfer_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers.transfer_rate_outliers(staged(_transfers(spark, tables_dir), "transfers"))
 
 
+def peak_concurrent_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many downloads each host serves at once at its daily peak, and how long it is busy."""
+    return transfers.peak_concurrent_downloads(_transfers(spark, tables_dir))
+
+
 def daily_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, the linear trend of daily bytes served over the whole period."""
     access = _staged_accesses(spark, tables_dir)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archlens.functions.time import utc_day
+from archlens.functions.time import DAY_US, HOUR_US, utc_day
+from archlens.operators.ordered import running_totals
 from archlens.operators.quantiles import nearest_rank, with_median
 
 MB = 1_000_000
@@ -77,6 +78,39 @@ def transfer_rate_outliers(stats: DataFrame, threshold: float = 3.5) -> DataFram
     )
 
 
+def peak_concurrent_downloads(stats: DataFrame) -> DataFrame:
+    """Per host and UTC day: the most downloads under way at once, since when, and the seconds with any under way.
+
+    A download is under way from its time stamp up to, but not including, its end; one that passes
+    midnight counts on every day it touches, and one of 0 ms never.  Downloads without a host form
+    a group.  Starts and ends at the same millisecond are summed first, and the running count is
+    taken per hour, so a busy host's day is spread over many tasks.
+    """
+    c = F.col
+    taken = F.round(c("seconds").cast("decimal(38,9)"), 3) * F.lit(1_000_000)
+    spans = stats.select("host", F.unix_micros("ts").alias("begin"), taken.cast("bigint").alias("taken")).where(c("taken") > 0)
+    ended = c("begin") + c("taken")
+    days = spans.select("host", "begin", ended.alias("end"), F.explode(F.sequence(F.floor(c("begin") / DAY_US), F.floor((ended - 1) / DAY_US))).alias("day"))
+    changes = F.array(
+        F.struct(F.greatest("begin", c("day") * DAY_US).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least("end", (c("day") + 1) * DAY_US).alias("at"), F.lit(-1).alias("change")),
+    )
+    group = ["day", "named", "name"]  # a missing host is no join key
+    moments = (
+        days.select("day", c("host").isNotNull().alias("named"), F.coalesce("host", F.lit("")).alias("name"), F.inline(changes))
+        .groupBy(*group, "at").agg(F.sum("change").alias("change"))
+    )
+    counted = running_totals(moments, group, ["at"], {"busy": c("change")}, F.floor(c("at") / HOUR_US))
+    # Busy time is the sum of the moments at which it ends, less those at which it begins.
+    idle_before, idle_now = c("busy") == c("change"), c("busy") == 0
+    edge = F.when(idle_now & ~idle_before, c("at")).when(idle_before & ~idle_now, -c("at")).otherwise(0)
+    peaks = counted.groupBy(*group).agg(F.max(F.struct("busy", (-c("at")).alias("before"))).alias("top"), F.sum(edge - F.sign(edge).cast("bigint") * c("day") * DAY_US).alias("busy_us"))
+    return peaks.select(
+        F.when(c("named"), c("name")).alias("host"), F.date_from_unix_date(c("day").cast("int")).alias("day"), c("top.busy").alias("peak"),
+        F.timestamp_micros(-c("top.before")).alias("peak_ts"), (c("busy_us") / 1_000_000).alias("busy_s"),
+    )
+
+
 def transfer_time_model(stats: DataFrame) -> DataFrame:
     """Per host, the least-squares line ``seconds = intercept + slope * size_mb``.
 

@@ -9,7 +9,7 @@ import datetime as dt
 import random
 
 from archlens.operators import assemble, extract
-from archlens.plans import audit, caching, sketches
+from archlens.plans import audit, caching, sketches, transfers
 from helpers import lines_df
 
 ACCESSES = "ts timestamp, source_file string, thread string, file string, size bigint"
@@ -94,3 +94,22 @@ def test_estimated_clients_are_close_to_the_exact_number(spark):
     got = sketches.approx_distinct_clients_daily(rows).collect()
     assert [r["downloads"] for r in got] == [10_000, 10_000]
     assert all(abs(r["clients"] - 2500) <= 0.05 * 2500 for r in got)
+
+
+def test_downloads_under_way_at_once(spark):
+    """Touching downloads do not overlap, those of 0 ms do not count, and midnight divides a download."""
+    def at(hour, minute=0, day=1):
+        return dt.datetime(2024, 1, day, hour, minute, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (at(1), "a", 60.0), (at(1, 1), "a", 60.0), (at(2), "a", 7200.0), (at(3), "a", 0.0005), (at(3), "a", 0.0004), (at(5), "a", None),
+        (at(23), "b", 2 * 86_400.0), (at(0, 0, 2), "b", 1.0), (at(4), None, 0.25), (at(4), None, 0.5), (at(4), "", 1.0),
+    ]
+    found = transfers.peak_concurrent_downloads(spark.createDataFrame(rows, "ts timestamp, host string, seconds double"))
+    want = {
+        ("a", 1, 2, at(3), 7320.0), ("b", 1, 1, at(23), 3600.0), ("b", 2, 2, at(0, 0, 2), 86_400.0), ("b", 3, 1, at(0, 0, 3), 82_800.0),
+        (None, 1, 2, at(4), 0.5), ("", 1, 1, at(4), 1.0),
+    }
+    got = found.selectExpr("host", "day(day)", "peak", "unix_micros(peak_ts)", "busy_s").collect()
+    assert {tuple(r) for r in got} == {(h, d, n, int(t.timestamp()) * 1_000_000, s) for h, d, n, t, s in want}
+    assert transfers.peak_concurrent_downloads(spark.createDataFrame([], "ts timestamp, host string, seconds double")).count() == 0
