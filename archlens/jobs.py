@@ -17,7 +17,7 @@ from archlens.plans import facts as fact_plans
 from archlens.session import configure, scratch_path, staged
 from archlens.sinks import search, tables
 from archlens.sources import structured_log
-from archlens.sources.log_tree import read_log_tree, read_table, scan_log_tree, scan_log_tree_since
+from archlens.sources.log_tree import files_modified_since, read_log_tree, read_table, scan_log_tree, scan_log_tree_since
 from archlens.streaming import alerts
 from archlens.streaming import importer as stream_importer
 
@@ -190,6 +190,15 @@ def replace_stored_tables(spark: SparkSession, tables_dir: str, since_s: int = D
     return tables.stored_facts(spark, target)
 
 
+def withdraw_log_files(spark: SparkSession, tables_dir: str, since_s: int = DEFAULT_CUTOFF_S) -> DataFrame:
+    """Import all log lines, then take the files modified after the cutoff back out; returns the stored rows."""
+    target = scratch_path(spark, "import-withdrawn")
+    lines = _lines(spark, tables_dir)
+    importing.import_logs(spark, lines, target)
+    importing.withdraw_log_files(spark, lines, files_modified_since(read_table(spark, tables_dir, "log_files"), since_s), target)
+    return tables.stored_facts(spark, target)
+
+
 def import_text_tree(spark: SparkSession, root: str) -> DataFrame:
     """Import a directory tree of text log files twice into fresh tables, the second time to no effect;
     returns the stored downloads and uploads, and the rejected lines with their place in their file."""

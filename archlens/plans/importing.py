@@ -66,6 +66,40 @@ def import_logs(
     tables.remove_own_folder(spark, path)
 
 
+def withdraw_log_files(spark: SparkSession, lines: DataFrame, files: DataFrame, target: str) -> None:
+    """Take log files (``source_file``) back out of the tables under ``target``, as if they had never been imported.
+
+    A stored row may have displaced one of another log file: the same request in a copied log, or
+    another upload of the same file.  These come back from ``lines``, the log lines as imported,
+    which are read only if the files have stored rows.  Only days on which the files had rows, or
+    on which one comes back, are rewritten.  Files that were never imported change nothing.
+    """
+    configure(spark)
+    tables.create_tables(spark, target)
+    files = files.select("source_file").where("source_file IS NOT NULL").distinct()
+    gone = scratch_path(spark, "withdrawn")
+    for name in ("access", "ingest"):
+        tables.finish_writes(spark, target, name)
+    stored = tables.stored_facts(spark, target).join(files, "source_file", "left_semi")
+    stored.select("doc_type", "ts", "thread", "file").write.parquet(gone)
+    withdrawn = spark.read.parquet(gone)
+    touched = [r["doc_type"] for r in withdrawn.select("doc_type").distinct().collect()]
+    if touched:
+        others = scan_log_tree(lines, distinct=False).join(files, "source_file", "left_anti")
+        frags, path = stage_fragments(spark, others)
+        summary = correlate.key_summary(frags)
+        facts_ = correlate.facts_from(correlate.accesses_from(frags, summary), correlate.ingests_from(frags, summary))
+        for name in touched:
+            # An upload's file is stored once, whenever it was sent.
+            key = ["ts", "thread", "file"] if name == "access" else ["file"]
+            displaced = withdrawn.where(F.col("doc_type") == name).select(*key)
+            back = facts_.where(F.col("doc_type") == name).join(displaced, key, "left_semi")
+            tables.upsert(spark, back, target, name, files_read=files)
+        tables.remove_own_folder(spark, path)
+    tables.drop_rejects(spark, files, target)
+    tables.remove_own_folder(spark, gone)
+
+
 def import_records(spark: SparkSession, records: DataFrame, target: str) -> None:
     """Import JSON request records into the fact tables under ``target``.
 

@@ -206,3 +206,21 @@ def test_an_import_reads_only_days_that_its_files_touch(spark, scratch):
         path.write_bytes(content)
     got = sorted((str(r["day"])[-1], r["file"][0]) for r in tables.stored_facts(spark, scratch).collect())
     assert got == [("1", "1"), ("3", "3"), ("4", "4")]
+
+
+def test_withdrawn_files_leave_no_trace(spark, small, scratch):
+    """Also where a withdrawn log is a copy of another, or had the upload of a file that another log has too."""
+    lines = read_table(spark, small, "log_lines").select("source_file", "line_no", "line")
+    names = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect() if r[0] and r[0].endswith(".nglog")]
+    copied = lines.where(F.col("source_file").isin(names[::3])).withColumn("source_file", F.concat(F.lit("0/"), F.col("source_file")))
+    bad = [("0/bad.nglog", 1, _req("2024-01-01T00:00:00.000", 1, "1_20240101000000_a").replace("client_address", "client")), ("0/bad.nglog", 2, _reply(1, 5))]
+    every = lines.union(copied).union(lines_df(spark, bad))
+    gone = spark.createDataFrame([(n,) for n in [*names[1::2], "0/bad.nglog", "never/seen.nglog", *(f"0/{n}" for n in names[::3])]], "source_file string")
+    importing.import_logs(spark, every, scratch)
+    columns = ["source_file", "line_no", "kind", "line"]
+    want = every.join(gone, "source_file", "left_anti")
+    importing.import_logs(spark, want, f"{scratch}/without")
+    for _ in range(2):
+        importing.withdraw_log_files(spark, every, gone, scratch)
+        assert rows_of(tables.stored_facts(spark, scratch)) == rows_of(tables.stored_facts(spark, f"{scratch}/without"))
+        assert rows_of(tables.read_stored(spark, scratch, "rejects").select(columns)) == rows_of(tables.read_stored(spark, f"{scratch}/without", "rejects").select(columns))
