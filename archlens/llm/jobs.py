@@ -48,8 +48,7 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document shows secrets, how many of each kind openly, and where encodings hide more."""
     found = secret_spans(table(spark, tables_dir, "documents"))
-    openly = F.split("base", ",")
-    counts = [F.size(F.filter(openly, lambda s, k=k: s.startswith(f"{k}:"))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from archlens.llm import alignment, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing
+from archlens.llm import alignment, decontamination, exact_dedup, jobs, language_id, line_dedup, near_dedup, packing
 from archlens.llm import secrets_scan, substring_dedup, token_records, warc
 from archlens.llm.storage import document_order, prepare
 
@@ -467,6 +467,13 @@ def test_open_secrets_equal_the_plain_rules(spark):
         assert {*secrets_scan.find(text)} == plain(text), text
 
 
+def test_open_secrets_are_counted_by_kind(spark, tmp_path):
+    text = f"password=madeup1 token: 'madeup2' AKIA{'Q7' * 8} {'0123456789abcdef' * 2}"  # made up for the test
+    spark.createDataFrame([(1, text), (2, "nothing"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secrets_in_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in found] == [(2, 1, 1), (0, 0, 0), (0, 0, 0)]
+
+
 def test_compressed_data_is_read_in_time_proportional_to_its_size():
     """Many marks that begin nothing, and much data behind a short text."""
     marks = "\x1f\x8b\x08" * 60_000
