@@ -10,22 +10,26 @@ pointer jumping (an item takes the label of its label), until no label changes.
 round cuts the lineage with a reliable checkpoint in the shared checkpoint folder.
 
 ``jaccard_pairs`` finds all pairs of sets with Jaccard similarity at least ``t``
-exactly, by prefix filtering: with the items of every set ordered from rarest to most
-common, two sets with similarity at least ``t`` must share an item among the first
-``|S| - ceil(t |S|) + 1`` items of each.  Candidates are generated only from those
-prefixes, where the common items (such as calibration observations fetched by everyone)
-seldom appear, then checked by an exact intersection count.
+exactly.  Items that at most ``COMMON`` sets have are counted for each pair of sets that share
+them, which gives no more rows than ``COMMON / 2`` times the input.  The few more common items
+(such as calibration observations fetched by everyone) pair sets only by prefix filtering: with
+the items of every set ordered from rarest to most common, two similar sets share an item among
+the first ``|S| - ceil(t |S|) + 1`` items of each.  Pairs that can still reach ``t`` then compare
+their lists of common items.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from archlens.session import ensure_checkpoint_dir
 
+#: Most sets that may have an item for it to pair them all.
+COMMON = 100
+
 
 def connected_components(edges: DataFrame, group: list[str], item: str) -> DataFrame:
     """``item, component_id, component_size`` for every item of ``edges``.
@@ -65,34 +69,31 @@ def jaccard_pairs(sets: DataFrame, member: str, element: str, threshold: float,
     ``sets`` holds one row per (member, element); repeats are removed here.  Only members
     with at least ``min_size`` elements take part.
     """
+    ensure_checkpoint_dir(sets.sparkSession)
     exact = F.lit(Decimal(str(threshold)))  # as a binary fraction, 0.55 of 100 would be more than 55
     s = sets.select(F.col(member).alias("m"), F.col(element).alias("e")).distinct()
-    sizes = s.groupBy("m").agg(F.count("*").alias("n")).where(F.col("n") >= min_size)
-    s = s.join(sizes, "m")
-    freq = s.groupBy("e").agg(F.count("*").alias("df"))
-    ranked = s.join(freq, "e").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("m").orderBy("df", "e"))
-    )
-    prefix_len = F.col("n") - F.ceil(exact * F.col("n")) + F.lit(1)
-    prefix = ranked.where(F.col("pos") <= prefix_len).select("m", "e", "n")
-    a = prefix.select(F.col("m").alias("a"), "e", F.col("n").alias("size_a"))
-    b = prefix.select(F.col("m").alias("b"), "e", F.col("n").alias("size_b"))
-    # Size filter: J >= t needs min(|A|, |B|) >= t * max(|A|, |B|).
-    candidates = a.join(b, "e").where(
-        (F.col("a") < F.col("b"))
-        & (F.least("size_a", "size_b") >= exact * F.greatest("size_a", "size_b"))
-    ).select("a", "b", "size_a", "size_b").distinct()
-    # Exact intersection: expand the smaller set of each pair and look its elements up in the other.
-    small_is_a = F.col("size_a") <= F.col("size_b")
-    oriented = candidates.select(
-        "a", "b", "size_a", "size_b",
-        F.when(small_is_a, F.col("a")).otherwise(F.col("b")).alias("_small"),
-        F.when(small_is_a, F.col("b")).otherwise(F.col("a")).alias("_large"),
-    )
-    elements = s.select("m", "e")
-    expanded = oriented.join(elements.withColumnRenamed("m", "_small"), "_small")
-    hits = expanded.join(elements.withColumnRenamed("m", "_large"), ["_large", "e"], "left_semi")
-    shared = hits.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
+    s = s.join(s.groupBy("e").agg(F.count("*").alias("df")), "e", "left").checkpoint()
+    common = F.array_sort(F.collect_list(F.when(F.col("df") > COMMON, F.struct("df", "e"))))
+    members = s.groupBy("m").agg(F.count("*").alias("n"), common.alias("common")).where(F.col("n") >= min_size).checkpoint()
+    sizes = members.select("m", "n", F.size("common").alias("n_common"))
+
+    def paired(items: DataFrame) -> DataFrame:
+        """Pairs that share one of the ``items``, and can be similar by their sizes: J >= t needs min(|A|, |B|) >= t * max(|A|, |B|)."""
+        a, b = (items.select("e", F.col("m").alias(x), F.col("n").alias(f"size_{x}"), F.col("n_common").alias(f"common_{x}")) for x in "ab")
+        return a.join(b, "e").where((F.col("a") < F.col("b")) & (F.least("size_a", "size_b") >= exact * F.greatest("size_a", "size_b")))
+
+    rare = paired(s.where(F.col("df") <= COMMON).join(sizes, "m")).withColumn("shared", F.lit(1))
+    listed = members.select("m", "n", F.size("common").alias("n_common"), F.posexplode("common").alias("i", "item"))
+    prefix = listed.where(F.col("n") - F.col("n_common") + F.col("i") <= F.col("n") - F.ceil(exact * F.col("n")))
+    candidates = rare.unionByName(paired(prefix.select("m", "n", "n_common", "item.e")).withColumn("shared", F.lit(0)))
+    counted = candidates.groupBy("a", "b", "size_a", "size_b", "common_a", "common_b").agg(F.sum("shared").alias("shared"))
+
+    def enough(shared: Column) -> Column:
+        return shared >= exact * (F.col("size_a") + F.col("size_b") - shared)
+
+    possible = counted.where(enough(F.col("shared") + F.least("common_a", "common_b")))
+    lists = members.select("m", "common")
+    both = possible.join(lists.toDF("a", "list_a"), "a").join(lists.toDF("b", "list_b"), "b")
+    similar = both.withColumn("shared", F.col("shared") + F.size(F.array_intersect("list_a", "list_b"))).where(enough(F.col("shared")))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    similar = shared.where(F.col("shared") >= exact * union)
     return similar.select("a", "b", "size_a", "size_b", "shared", (F.col("shared") / union).alias("jaccard"))

@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from archlens.operators import graph
 from archlens.operators.graph import connected_components, jaccard_pairs
 from archlens.operators.quantiles import nearest_rank
 from archlens.plans import catalogue, clients, facts, log_health, sketches, transfers
@@ -89,6 +90,18 @@ def test_jaccard_pairs_at_exactly_the_threshold(spark):
     assert got == [("a", "b", 100, 55, 55, 0.55)]
 
 
+def test_jaccard_pairs_with_elements_that_many_sets_have(spark, monkeypatch):
+    """Sets that share common elements only, rare ones only, or both."""
+    monkeypatch.setattr(graph, "COMMON", 3)
+    sets = {f"m{i:02}": {*range(i % 7, 8)} | {100 + i // 2, 200 + i // 3, 300 + i} for i in range(24)}
+    sets |= {f"n{i}": {*range(400, 404 + i)} for i in range(3)} | {"o0": {1, 2, 3}, "o1": {1, 2, 3}, "o2": {1, 2}}
+    want = {
+        (a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
+    }
+    made = spark.createDataFrame([(m, e) for m, s in sets.items() for e in s], "m string, e long")
+    assert {(r.a, r.b, r.shared) for r in jaccard_pairs(made, "m", "e", 0.5).collect()} == want
+
+
 def test_nearest_rank_matches_definition(spark):
     values = [5.0, 1.0, 3.0, 3.0, 9.0, 2.0, 7.0]
     df = spark.createDataFrame([("h", v) for v in values] + [("h", None)], "g string, x double")
