@@ -5,17 +5,18 @@ occurred before.  One sketch keeps the two labelled runs with the least hashes,
 in which the text has them.  Two texts agree on it the likelier, the fewer edits turn one into
 the other, since moved text changes the order (Marcais and others, 2019).
 
-Texts that agree on a sketch form a bucket.  Within it, texts are sorted by other sketches, and
-each is compared with the one before.  A pair counts when its words align with few enough
-edits, and its groups become one.  This is repeated with one text for each group in a bucket and
-another order, until a turn joins nothing, so that a pair is found although other texts stood
-between.  A turn compares no more pairs than the buckets have texts: thousands of texts that
-share a passage, but are no copies, are not compared with each other.  Groups are the connected
-components.
+Texts that agree on a sketch form a bucket.  Large groups are joined first: in the buckets of
+``MERGING`` sketches, texts are sorted by other sketches, and each is compared with the one before.
+A pair counts when its words align with few enough edits, and its groups become one.  Then every
+two texts that share any bucket, but no group, are compared, so no link within a bucket is missed.
+Most of these pairs only share a passage: the numbers of their words in ``BINS`` bins tell them
+apart, without reading the texts.  Groups are the connected components.
 
 The length of the runs and the number of sketches follow from the wanted similarity, such that
-of the pairs just at this limit, with edits scattered evenly, one in a thousand is expected to
-agree on fewer than two sketches.
+of the pairs just at this limit, with edits at random places, one in a thousand is expected to
+agree on fewer than two sketches; one is enough.  In a short text, a few edits can change all runs.
+Texts of up to ``SHORT`` words are therefore also in buckets by their rarest words.  Two near copies
+among them have one of these in common, so none is missed.
 
 Defined cases: texts with the same words in the same order are one text, whatever their case
 and punctuation.  A text without words is in a group of its own.  The row with the smallest id
@@ -25,8 +26,6 @@ stays, null ids come last, and of repeated rows one stays.  Other columns are no
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,11 @@ PLACE_BITS = np.uint64(28)  # room for a position; the other bits of a value are
 HIGHEST = np.uint64((1 << 64) - 1)
 MISSED = 0.001  # share of pairs at the limit that may agree on fewer than two sketches
 MOST_SKETCHES = 80
-COMPARED = 15  # further sketches by which the texts of a bucket are sorted and compared
+MERGING = 16  # sketches in whose buckets neighbours are compared first
+SHORT = 64  # words of a text that is also found by its rarest words
+BINS = 256  # of word counts, one byte each
+BLOCK = 2000  # texts of a bucket that are compared with another such block at once
+PAIRS = 1 << 14  # pairs whose word counts are compared at once
 
 
 def sketch_plan(similarity: float) -> tuple[int, int]:
@@ -57,17 +60,21 @@ def sketch_plan(similarity: float) -> tuple[int, int]:
     raise ValueError(f"a similarity of {similarity} is too low for sketches")
 
 
-def order_minhash(runs: np.ndarray, counts: np.ndarray, sketches: int) -> np.ndarray:
-    """A row of ``sketches`` values per text, from the hashes of its runs; every text has one run at least."""
-    firsts = np.cumsum(counts) - counts
+def occurrences(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each run with the number of its earlier occurrences in the text."""
     of = np.repeat(np.arange(len(counts)), counts)
-    # Label each run with the number of its earlier occurrences in the text.
     key = mix(runs + of.astype(np.uint64) * np.uint64(SECOND_BASE))
     order = np.argsort(key, kind="stable")
     begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
     seen = np.empty(len(runs), np.uint64)
     seen[order] = within(np.diff(np.append(begins, len(runs))))
-    labelled = mix(runs + seen * np.uint64(0xD6E8FEB86659FD93))
+    return mix(runs + seen * np.uint64(0xD6E8FEB86659FD93))
+
+
+def order_minhash(runs: np.ndarray, counts: np.ndarray, sketches: int) -> np.ndarray:
+    """A row of ``sketches`` values per text, from the hashes of its runs; every text has one run at least."""
+    firsts = np.cumsum(counts) - counts
+    labelled = occurrences(runs, counts)
     place = within(counts).astype(np.uint64)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     out = np.empty((len(counts), sketches), np.uint64)
@@ -83,6 +90,12 @@ def order_minhash(runs: np.ndarray, counts: np.ndarray, sketches: int) -> np.nda
     return out
 
 
+def word_bins(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many words of each text fall into each bin, 255 at most."""
+    at = np.repeat(np.arange(len(counts)), counts) * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=len(counts) * BINS), 255).astype(np.uint8)
+
+
 def _sketches(rows: DataFrame, shingle: int, sketches: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,13 +109,20 @@ def _sketches(rows: DataFrame, shingle: int, sketches: int) -> DataFrame:
                 values = order_minhash(run_hashes(hashes, starts, stops), n_runs, sketches).view(np.int64) if len(some) else np.zeros(0, np.int64)
                 at, until = found.firsts[some], found.firsts[some + 1]
                 taken = pa.array(piece.first + some)
+                n_words = counts[some]
+                brief = np.where(n_words <= SHORT, n_words, 0)
+                short_words = occurrences(hashes, n_words)[np.repeat(n_words <= SHORT, n_words)] if len(some) else np.zeros(0, np.uint64)
                 yield pa.record_batch({
                     "doc_order": batch.column("doc_order").take(taken), "text_hash": batch.column("text_hash").take(taken),
                     "w1": run_hashes(hashes, at, until).view(np.int64), "w2": run_hashes(hashes, at, until, SECOND_BASE).view(np.int64),
                     "sketches": pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * sketches, pa.int32()), pa.array(values.ravel())),
+                    "n_words": pa.array(n_words, pa.int64()),
+                    "bins": pa.array([row.tobytes() for row in word_bins(hashes, n_words).reshape(-1, BINS)], pa.binary()),
+                    "short_words": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(brief)), pa.int32()), pa.array(short_words.view(np.int64))),
                 })
 
-    return rows.select("doc_order", "text_hash", "text").mapInArrow(scan, "doc_order long, text_hash long, w1 long, w2 long, sketches array<long>")
+    found = "w1 long, w2 long, sketches array<long>, n_words long, bins binary, short_words array<long>"
+    return rows.select("doc_order", "text_hash", "text").mapInArrow(scan, f"doc_order long, text_hash long, {found}")
 
 
 def _word_sequences(rows: DataFrame) -> DataFrame:
@@ -175,51 +195,94 @@ def _links(rows: DataFrame, candidates: DataFrame, similarity: float) -> DataFra
     return staged(_aligned(pairs.select("a", "b", "wa", "wb"), similarity), "links")
 
 
-def _bucket_members(texts: DataFrame, sketches: int) -> DataFrame:
-    """``j, sketch, ref, label, others`` for the texts of each bucket with two or more; ``others`` are the text's next
-    sketches after the ``j``-th, 4 bytes each, and ``label`` its group, at first itself."""
+def _rare_words(texts: DataFrame, similarity: float) -> DataFrame:
+    """``ref, j, sketch`` for the rarest words of each short text, as many as its near copies can lack, and one more."""
+    each = texts.select("ref", "n_words", F.explode("short_words").alias("sketch"))
+    ranked = each.join(each.groupBy("sketch").agg(F.count("*").alias("n")), "sketch")
+    rank = F.row_number().over(Window.partitionBy("ref").orderBy("n", "sketch"))
+    lacking = F.floor(F.col("n_words") * (1 - similarity) + 1e-9)
+    return ranked.withColumn("rank", rank).where(F.col("rank") <= lacking + 1).select("ref", F.lit(-1).alias("j"), "sketch")
+
+
+def _bucket_members(texts: DataFrame, similarity: float) -> DataFrame:
+    """``j, sketch, ref, others`` for the texts of each bucket with two or more; ``others`` are the text's next three
+    sketches after the ``j``-th, 4 bytes each, where neighbours are compared."""
     same = Window.partitionBy("j", "sketch")
-    shared = texts.select("ref", F.posexplode("sketches").alias("j", "sketch")).withColumn("n", F.count("*").over(same)).where("n > 1").drop("n")
-    following = F.slice(F.concat("sketches", "sketches"), F.col("j") + 2, F.lit(min(COMPARED, sketches - 1)))
-    narrow = F.transform(following, lambda s: F.shiftright(s, 32).cast("int"))
-    return staged(shared.join(texts.select("ref", "sketches"), "ref").select("j", "sketch", "ref", F.col("ref").alias("label"), narrow.alias("others")), "bucket-members")
+    following = F.transform(F.slice("sketches", F.col("j") + 2, F.lit(3)), lambda s: F.shiftright(s, 32).cast("int"))
+    sketched = texts.select("ref", "sketches", F.posexplode("sketches").alias("j", "sketch")).select(
+        "ref", "j", "sketch", F.when(F.col("j") < MERGING, following).alias("others")
+    )
+    listed = sketched.unionByName(_rare_words(texts, similarity), allowMissingColumns=True)
+    return staged(listed.withColumn("n", F.count("*").over(same)).where("n > 1").select("j", "sketch", "ref", "others"), "bucket-members")
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts that stand next to each other in a bucket."""
+    before = F.lag("ref").over(Window.partitionBy("j", "sketch").orderBy("others", "ref"))
+    pairs = members.where("others IS NOT NULL").select("ref", before.alias("before")).where("before IS NOT NULL")
+    return pairs.select(F.least("ref", "before").alias("a"), F.greatest("ref", "before").alias("b")).distinct()
 
 
-def _neighbours(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a, b`` of texts that stand next to each other in a bucket, with their groups ``label_a, label_b``.
+def _pairs_of_groups(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a, b`` of texts that share a bucket, but no group, and can be near copies by their numbers of words.
 
-    Each group has one text in a bucket, another in each turn.  After the first turn, a pair
-    must agree on a second sketch.
+    A large bucket is cut into blocks, and each two blocks are compared on their own, so no task
+    holds or compares a whole bucket.
     """
-    text = F.struct("ref", "label", "others")
-    if turn:
-        drawn = F.min_by(text, F.xxhash64("ref", F.lit(turn))).alias("text")
-        members = members.groupBy("j", "sketch", "label").agg(drawn).select("j", "sketch", "text.*")
-    order = [F.get("others", F.lit((turn * 3 + i) % COMPARED)) for i in range(3)]
-    pairs = members.select(text.alias("x"), F.lag(text).over(Window.partitionBy("j", "sketch").orderBy(*order, "ref")).alias("y")).where("y IS NOT NULL")
-    if turn:
-        pairs = pairs.where(F.exists(F.zip_with("x.others", "y.others", lambda s, t: s == t), lambda same: same))
-    first, second = F.when(F.col("x.ref") < F.col("y.ref"), F.col("x")).otherwise(F.col("y")), F.when(F.col("x.ref") < F.col("y.ref"), F.col("y")).otherwise(F.col("x"))
-    return pairs.select(first.alias("x"), second.alias("y")).select(
-        F.col("x.ref").alias("a"), F.col("y.ref").alias("b"), F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b")
-    ).dropDuplicates(["a", "b"])
-
-
-def _all_links(rows: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` that join the groups of near copies, found in turns until one joins nothing."""
-    links, compared = [], []
-    for turn in count():
-        pairs = _neighbours(members, turn)
-        if compared:
-            pairs = pairs.join(reduce(DataFrame.union, compared), ["a", "b"], "left_anti")
-        pairs = staged(pairs, "neighbours")
-        compared.append(pairs.select("a", "b"))
-        links.append(_links(rows, pairs.select("a", "b"), similarity))
-        if links[-1].isEmpty():
-            return reduce(DataFrame.union, links)
-        joined = links[-1].join(pairs, ["a", "b"]).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
-        merged = least_reachable(joined).toDF("label", "into")
-        members = staged(members.join(merged, "label", "left").withColumn("label", F.coalesce("into", "label")).drop("into"), "bucket-members")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the rows of the last pair of blocks, which may go on in the next batch
+        for batch in batches:
+            seen = len(held) if held is not None else 0
+            rows = pa.concat_batches([held, batch]) if seen else batch
+            if not len(rows):
+                continue
+            blocks, block, label, n_words = (rows.column(c).to_numpy() for c in ("blocks", "block", "label", "n_words"))
+            bins = np.frombuffer(b"".join(rows.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+            begins = np.flatnonzero(np.append(True, np.diff(blocks) != 0))
+            first = np.repeat(begins, np.diff(np.append(begins, len(rows))))
+            earlier = np.arange(len(rows)) - first
+            earlier[:seen] = 0
+            total = np.cumsum(earlier)
+            start = seen
+            while start < len(rows):
+                stop = max(int(np.searchsorted(total, (total[start - 1] if start else 0) + PAIRS, "right")), start + 1)
+                counts = earlier[start:stop]
+                x, y = np.repeat(first[start:stop], counts) + within(counts), np.repeat(np.arange(start, stop), counts)
+                most = ((1 - similarity) * np.maximum(n_words[x], n_words[y]) + 1e-9).astype(np.int64)
+                apart = np.abs(n_words[x] - n_words[y])
+                # Blocks of their own are compared within; of two blocks, only texts of different ones.
+                good = np.flatnonzero((label[x] != label[y]) & (apart <= most) & ((block[x] != block[y]) | (block[x] < 0)))
+                x, y, most, apart = x[good], y[good], most[good], apart[good]
+                p, q = bins[x], bins[y]
+                # An edit changes one word at most on either side.
+                good = np.flatnonzero((np.maximum(p, q) - np.minimum(p, q)).sum(axis=1, dtype=np.int64) + apart <= 2 * most)
+                if len(good):
+                    yield pa.record_batch({"a": rows.column("ref").take(pa.array(x[good])), "b": rows.column("ref").take(pa.array(y[good]))})
+                start = stop
+            held = rows.slice(int(begins[-1]))
+
+    n_blocks = F.ceil(F.count("*").over(Window.partitionBy("j", "sketch")) / BLOCK)
+    cut = members.select("j", "sketch", "ref", F.xxhash64("label").alias("label"), n_blocks.alias("n")).withColumn("block", F.pmod(F.xxhash64("ref"), "n"))
+    spread = cut.join(texts.select("ref", "n_words", "bins"), "ref").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    both = F.xxhash64("j", "sketch", F.least("block", "other"), F.greatest("block", "other")).alias("blocks")
+    own = F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block"))
+    placed = spread.select(both, own.alias("block"), "label", "ref", "n_words", "bins").repartition("blocks").sortWithinPartitions("blocks")
+    ref = "struct<doc_order:long,text_hash:long>"
+    return placed.mapInArrow(compare, f"a {ref}, b {ref}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _all_links(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all near copies which share a bucket."""
+    members = _bucket_members(texts, similarity)
+    neighbours = staged(_neighbours(members), "neighbours")
+    links = _links(rows, neighbours, similarity)
+    merged = members.join(least_reachable(links).toDF("ref", "label"), "ref", "left").select("j", "sketch", "ref", F.coalesce("label", "ref").alias("label"))
+    # A bucket whose texts are all in one group has nothing left to find.
+    bucket = Window.partitionBy("j", "sketch")
+    several = merged.withColumn("several", F.min("label").over(bucket) != F.max("label").over(bucket)).where("several").drop("several")
+    rest = _pairs_of_groups(staged(several, "bucket-members"), texts, similarity).join(neighbours, ["a", "b"], "left_anti")
+    return links.union(_links(rows, staged(rest, "pairs-of-groups"), similarity))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -232,11 +295,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     shingle, sketches = sketch_plan(similarity)
     ref = F.struct("doc_order", "text_hash").alias("ref")
     rows = docs.select(document_order().alias("doc_order"), F.xxhash64("text").alias("text_hash"), "text")
-    scanned = staged(_sketches(rows, shingle, sketches), "sketches").select(ref, "w1", "w2", "sketches")
+    scanned = staged(_sketches(rows, shingle, sketches), "sketches").select(ref, "w1", "w2", "sketches", "n_words", "bins", "short_words")
 
     # Equal word sequences are one text, for which its first row stands.
-    texts = staged(scanned.groupBy("w1", "w2").agg(F.min_by("sketches", "ref").alias("sketches"), F.min("ref").alias("ref")), "texts")
-    labels = least_reachable(_all_links(rows, _bucket_members(texts, sketches), similarity))
+    first = F.min_by(F.struct("sketches", "n_words", "bins", "short_words"), "ref").alias("first")
+    texts = staged(scanned.groupBy("w1", "w2").agg(first, F.min("ref").alias("ref")).select("w1", "w2", "ref", "first.*"), "texts")
+    labels = least_reachable(_all_links(rows, texts, similarity))
 
     classes = texts.join(labels.withColumnRenamed("v", "ref"), "ref", "left").select("w1", "w2", F.coalesce("label", "ref").alias("class"))
     members = staged(scanned.select("ref", "w1", "w2").join(classes, ["w1", "w2"]).select("ref", "class"), "members")

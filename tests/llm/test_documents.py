@@ -375,6 +375,31 @@ def test_near_copies_against_all_pairs(spark):
 
 
 
+def assert_classes_of_all_pairs(spark, texts, links):
+    """The classes are the connected components of the near copies among all pairs, of which there are ``links``."""
+    least, near = list(range(len(texts))), 0
+    for i, b in enumerate(texts):
+        for j, a in enumerate(texts[:i]):
+            if alignment.edit_distance(a, b, int(0.2 * max(len(a), len(b)) + 1e-9)) is not None:
+                near += 1
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert near >= links
+    found = near_dedup.near_copies(made).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(least))
+    assert {r.doc_id for r in found if r.kept} == set(least)
+
+
+def test_near_copies_among_short_texts(spark):
+    """Every fifth word changed, which leaves few runs of words as they were."""
+    rng, texts = random.Random(5), []
+    for _ in range(150):
+        base = [f"w{rng.randrange(300)}" for _ in range(rng.randint(3, 50))]
+        texts += [base, [f"x{rng.randrange(40)}" if i % 5 == 2 else w for i, w in enumerate(base)]]
+    assert_classes_of_all_pairs(spark, texts, 80)
+
+
 def test_near_copies_just_above_the_limit(spark):
     """Pairs with 18 % replaced words, alone and in a template that all texts share, are all found."""
     draw, template, texts = random.Random(8), words(180, 20), []
