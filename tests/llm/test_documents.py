@@ -400,6 +400,17 @@ def test_near_copies_among_short_texts(spark):
     assert_classes_of_all_pairs(spark, texts, 80)
 
 
+def test_near_copies_in_a_crowded_bucket(spark):
+    """Versions of one text, most of them just too far apart, so that near copies have others between them."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(150):
+        changed = set(rng.sample(range(200), 24))
+        texts.append([f"x{rng.randrange(10**6)}" if i in changed else w for i, w in enumerate(base)])
+    assert_classes_of_all_pairs(spark, texts, 25)
+
+
 def test_near_copies_just_above_the_limit(spark):
     """Pairs with 18 % replaced words, alone and in a template that all texts share, are all found."""
     draw, template, texts = random.Random(8), words(180, 20), []
