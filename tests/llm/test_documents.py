@@ -400,8 +400,9 @@ def test_near_copies_among_short_texts(spark):
     assert_classes_of_all_pairs(spark, texts, 80)
 
 
-def test_near_copies_in_a_crowded_bucket(spark):
+def test_near_copies_in_a_crowded_bucket(spark, monkeypatch):
     """Versions of one text, most of them just too far apart, so that near copies have others between them."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)  # so that buckets are cut
     rng = random.Random(8)
     base = [f"w{i}" for i in range(200)]
     texts = []
