@@ -533,3 +533,19 @@ def test_names_of_added_tokens(tokenizers):
         for token in plain.get_added_tokens_decoder().values():
             for text in (token.content, f"one {token.content} two", f"one{token.content}two three"):
                 assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_are_not_encoded_again(tokenizers, monkeypatch):
+    """Not even those that begin a text, or the blanks that end it; the ids are those of plain library calls."""
+    from tokenizers import Tokenizer
+
+    from archlens.llm.tokens import TextEncoder
+
+    texts = ["Ein Wort, zwei  W\u00f6rter\n\n", " two words", "", "two\twords \r\n", " \n ", "Ein", "no\u00a0break"]
+    for name in ("byte_bpe_50k", "word_bpe_49k"):
+        path = f"{tokenizers}/{name}.json"
+        plain, encoder = Tokenizer.from_file(path), TextEncoder(path)
+        wanted = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode_all(texts)] == wanted
+        monkeypatch.setattr(encoder, "_ids", None)
+        assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode_all(texts[:-1])] == wanted[:-1]
