@@ -44,9 +44,10 @@ MISSED = 0.001  # share of pairs at the limit that may agree on fewer than two s
 MOST_SKETCHES = 80
 MERGING = 16  # sketches in whose buckets neighbours are compared first
 SHORT = 64  # words of a text that is also found by its rarest words
-BINS = 256  # of word counts, one byte each
+BINS = 2048  # of word counts, one byte each
+COARSE = 256  # sums of these, which rule out most pairs at less cost
 BLOCK = 2000  # texts of a bucket that are compared with another such block at once
-PAIRS = 1 << 14  # pairs whose word counts are compared at once
+PAIRS = 1 << 13  # pairs whose word counts are compared at once
 
 
 def sketch_plan(similarity: float) -> tuple[int, int]:
@@ -189,7 +190,9 @@ def _links(rows: DataFrame, candidates: DataFrame, similarity: float) -> DataFra
     wanted = staged(candidates.select(F.col("a").alias("ref")).union(candidates.select("b")).distinct(), "candidate-refs")
     texts = rows.select(F.struct("doc_order", "text_hash").alias("ref"), "text")
     sequences = staged(_word_sequences(only_documents(texts, wanted)).dropDuplicates(["ref"]), "sequences")
-    pairs = candidates.join(sequences.select(F.col("ref").alias("a"), F.col("words").alias("wa")), "a").join(
+    # Aligning takes long for its few bytes, so the number of tasks must not follow from the size of the pairs.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = candidates.join(sequences.select(F.col("ref").alias("a"), F.col("words").alias("wa")), "a").repartition(tasks, "b").join(
         sequences.select(F.col("ref").alias("b"), F.col("words").alias("wb")), "b"
     )
     return staged(_aligned(pairs.select("a", "b", "wa", "wb"), similarity), "links")
@@ -239,6 +242,7 @@ def _pairs_of_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
                 continue
             blocks, block, label, n_words = (rows.column(c).to_numpy() for c in ("blocks", "block", "label", "n_words"))
             bins = np.frombuffer(b"".join(rows.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+            coarse = bins.reshape(-1, BINS // COARSE, COARSE).sum(axis=1, dtype=np.uint16)
             begins = np.flatnonzero(np.append(True, np.diff(blocks) != 0))
             first = np.repeat(begins, np.diff(np.append(begins, len(rows))))
             earlier = np.arange(len(rows)) - first
@@ -254,11 +258,13 @@ def _pairs_of_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
                 # Blocks of their own are compared within; of two blocks, only texts of different ones.
                 good = np.flatnonzero((label[x] != label[y]) & (apart <= most) & ((block[x] != block[y]) | (block[x] < 0)))
                 x, y, most, apart = x[good], y[good], most[good], apart[good]
-                p, q = bins[x], bins[y]
-                # An edit changes one word at most on either side.
-                good = np.flatnonzero((np.maximum(p, q) - np.minimum(p, q)).sum(axis=1, dtype=np.int64) + apart <= 2 * most)
-                if len(good):
-                    yield pa.record_batch({"a": rows.column("ref").take(pa.array(x[good])), "b": rows.column("ref").take(pa.array(y[good]))})
+                for summed in (coarse, bins):
+                    p, q = summed[x], summed[y]
+                    # An edit changes one word at most on either side.
+                    good = np.flatnonzero((np.maximum(p, q) - np.minimum(p, q)).sum(axis=1, dtype=np.int64) + apart <= 2 * most)
+                    x, y, most, apart = x[good], y[good], most[good], apart[good]
+                if len(x):
+                    yield pa.record_batch({"a": rows.column("ref").take(pa.array(x)), "b": rows.column("ref").take(pa.array(y))})
                 start = stop
             held = rows.slice(int(begins[-1]))
 

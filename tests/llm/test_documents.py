@@ -549,3 +549,18 @@ def test_known_words_are_not_encoded_again(tokenizers, monkeypatch):
         assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode_all(texts)] == wanted
         monkeypatch.setattr(encoder, "_ids", None)
         assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode_all(texts[:-1])] == wanted[:-1]
+
+
+def test_word_counts_tell_texts_apart_that_share_a_long_repetition():
+    """Made-up texts that repeat two words and differ in a quarter of their words are no near copies, and need no alignment."""
+    from archlens.llm.near_dedup import word_bins
+
+    rng = np.random.default_rng(5)
+    n, own = 800, 200
+    texts = np.full((30, n), 7, np.uint64)
+    texts[:, ::2] = 8
+    texts[:, :own] = rng.integers(1 << 63, size=(30, own), dtype=np.uint64)
+    bins = word_bins(texts.ravel(), np.full(30, n)).astype(int).reshape(30, -1)
+    apart = np.abs(bins[:, None] - bins[None]).sum(axis=2)[np.triu_indices(30, 1)]
+    assert (apart <= 2 * own).all()  # never more than the words that differ
+    assert (apart > 2 * (n // 5)).all()
